@@ -139,18 +139,21 @@ def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL,
 
 def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: str = "dropoff_lat",
                keep: Sequence[str] = ("zone",), cell: float = DEFAULT_CELL,
-               broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+               broadcast_limit: int = BROADCAST_LIMIT, how: str = "inner") -> DataFrame:
     """Every (point row, zone containing it) pair: the point's columns plus ``keep``.
 
-    A point inside two overlapping zones gives two rows; a point in no zone,
-    or with a null coordinate, gives none. Works on a stream as well (the zone
-    table is static).
+    A point inside two overlapping zones gives two rows; with ``how="inner"`` a
+    point in no zone, or with a null coordinate, gives none. ``how="left"``
+    also lets every point through at least once with null zone columns (a
+    point may then show up both matched and unmatched); streams use it so that
+    no filter inferred from the join slips below their watermark, and drop the
+    null-zone rows after aggregating.
     """
     index = zone_index(zones, cell)
     stats = index.agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(F.col("cell_x") == BAND).alias("band")).first()
     index_rows, has_band = stats["rows"], stats["band"] > 0
-    index = index.select(*[F.col(k).alias(f"_z_{k}") for k in keep if k not in ("zone",)],
+    index = index.select(*[F.col(k).alias(f"_z_{k}") for k in keep if k != "zone"],
                          F.col("zone").alias("_z_zone"), F.col("edges").alias("_z_edges"),
                          F.col("min_y").alias("_z_min_y"), F.col("max_y").alias("_z_max_y"),
                          F.col("max_x").alias("_z_max_x"), F.col("west").alias("_z_west"),
@@ -158,20 +161,29 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     if index_rows <= broadcast_limit:
         index = F.broadcast(index)
 
-    px, py = F.col(x), F.col(y)
-    own_cell = F.floor(px / cell)
-    keyed = points.withColumn("_p_cy", F.floor(py / cell))
+    # Null coordinates become NaN so the keys are never null (NaN matches no zone).
+    nan = F.lit(float("nan"))
+    keyed = points.withColumns({"_px": F.coalesce(F.col(x).cast("double"), nan),
+                                "_py": F.coalesce(F.col(y).cast("double"), nan)})
+    px, py = F.col("_px"), F.col("_py")
+    own_cell = F.coalesce(F.floor(px / cell), F.lit(0).cast("bigint"))
+    keyed = keyed.withColumn("_p_cy", F.coalesce(F.floor(py / cell), F.lit(0).cast("bigint")))
     if has_band:
         keyed = keyed.withColumn("_p_cx", F.explode(F.array(own_cell, F.lit(BAND).cast("bigint"))))
     else:
         keyed = keyed.withColumn("_p_cx", own_cell)
-    cond = [(F.col("_p_cx") == F.col("_z_cx")), (F.col("_p_cy") == F.col("_z_cy"))]
-    joined = keyed.join(index, cond, "inner")
-    exact = ((py > F.col("_z_min_y")) & (py <= F.col("_z_max_y")) & (px <= F.col("_z_max_x"))
+    exact = ((F.col("_p_cx") == F.col("_z_cx")) & (F.col("_p_cy") == F.col("_z_cy"))
+             & ~F.isnan(px) & ~F.isnan(py)
+             & (py > F.col("_z_min_y")) & (py <= F.col("_z_max_y")) & (px <= F.col("_z_max_x"))
              & (F.col("_z_west").isNull() | (px >= F.col("_z_west")))
              & edges_contain(px, py, F.col("_z_edges")))
-    out_cols = [c for c in points.columns] + [F.col(f"_z_{k}").alias(k) for k in keep]
-    return joined.where(exact).select(*out_cols)
+    joined = keyed.join(index, exact, how)
+    out = joined.select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
+    if how == "left" and has_band:
+        # Each point is probed twice (own cell and band); keep one unmatched copy.
+        out = joined.where(F.col("_z_zone").isNotNull() | (F.col("_p_cx") == BAND)) \
+                    .select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
+    return out
 
 
 def zone_names(zones: DataFrame, limit: int = 100_000) -> list[str]:

@@ -79,3 +79,14 @@ def windows_with_zeros(windows: DataFrame, counts: DataFrame, names: Sequence[st
 def first_windows(df: DataFrame, n: int = 100, order: str = "window_start") -> DataFrame:
     """The ``n`` earliest windows in window order (a top-k, not a full sort)."""
     return df.orderBy(order).limit(n)
+
+
+def late_line_report(all_counts: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per window: all lines with an event time, those a stream counted, and
+    the difference (lines dropped as late). Windows the stream never counted
+    report 0 counted lines."""
+    counted = counted.select("window_start", F.col("event_count").alias("counted_lines"))
+    joined = all_counts.withColumnRenamed("event_count", "all_lines").join(counted, "window_start", "left")
+    counted_col = F.coalesce(F.col("counted_lines"), F.lit(0)).cast("bigint")
+    return joined.select("window_start", "window_end", "all_lines", counted_col.alias("counted_lines"),
+                         (F.col("all_lines") - counted_col).alias("late_lines"))
