@@ -18,6 +18,7 @@ Every ``start_*`` function returns a started ``StreamingQuery``;
 
 from __future__ import annotations
 
+import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,3 +222,33 @@ def start_ingest(spark: SparkSession, landing: str, trips: str, quarantine: str,
 def run_job(query: StreamingQuery, run_seconds: float | None = 600) -> StreamingQuery:
     """Run a started job for ``run_seconds`` and stop it cleanly."""
     return sinks.run_for(query, run_seconds)
+
+
+# --- the typed archive as a stream ------------------------------------------
+
+def table_stream(spark: SparkSession, tables_dir: str, table: str = "trips",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table of the tables folder read as a stream (schema taken from
+    the table, never inferred per file)."""
+    from geotally.sources.tables import read_table, table_path
+    schema = read_table(spark, tables_dir, table).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    path = table_path(tables_dir, table)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    # A single-file table: stream its folder, taking only that file.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
+
+
+def archive_hourly_counts(trips: DataFrame, delay: str | None = HOURLY_DELAY) -> DataFrame:
+    """Trips per drop-off hour, any taxi type, from a trips table or stream."""
+    return count_by_window(_watermarked(trips.select("dropoff_ts"), delay), "dropoff_ts", HOUR)
+
+
+def start_archive_hourly_counts(spark: SparkSession, tables_dir: str, output: str, checkpoint: str,
+                                trigger: str | None = None, delay: str = HOURLY_DELAY) -> StreamingQuery:
+    """Closed hourly counts of the archive streamed as Parquet, appended to Parquet."""
+    counts = archive_hourly_counts(table_stream(spark, tables_dir), delay)
+    return start_to_parquet(counts, output, checkpoint, trigger)
