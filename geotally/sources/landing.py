@@ -2,11 +2,13 @@
 
 Two ways in:
 
-* ``read_landing_lines`` keeps every line with its file and 1-based line
-  number (``file_name, line_no, line``). Each file is read whole and split on
-  line breaks, so line numbers are exact and a file is never split between
-  tasks. Parsing then uses the same expressions as the batch path
-  (``geotally.operators.layouts``), so a stream and a backfill agree.
+* ``read_landing_lines`` gives every line with its file (``file_name,
+  line_no, line``). Numbered, each file is read whole and split on line
+  breaks, so 1-based line numbers are exact (landing files are per-minute
+  slices, small by construction). Unnumbered, Spark's splittable line reader
+  spreads large files over many tasks. Parsing then uses the same expressions
+  as the batch path (``geotally.operators.layouts``), so a stream and a
+  backfill agree.
 * ``read_positional_csv`` is Spark's own CSV reader with a fixed positional
   schema (no header, no inference, ``PERMISSIVE``); it is the lightest way to
   read the first fields of ragged lines when line identity is not needed.
@@ -49,18 +51,25 @@ def _relative_name(file_path: F.Column, root: str) -> F.Column:
 
 def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
                        max_files_per_trigger: int | None = None,
-                       path_glob: str | None = "*.csv") -> DataFrame:
+                       path_glob: str | None = "*.csv", numbered: bool = True) -> DataFrame:
     """Lines of every file under ``root``: ``file_name, line_no, line``.
 
     Blank lines are kept (validation counts them); a trailing line break does
-    not make an extra line.
+    not make an extra line. With ``numbered=False`` files are read by Spark's
+    splittable line reader - a large file is spread over many tasks - and
+    ``line_no`` is null; jobs that only count lines use that.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = reader.format("text").option("recursiveFileLookup", True)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if not numbered:
+        return reader.load(root).select(
+            _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+            F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+    reader = reader.option("wholetext", True)
     files = reader.load(root).select(
         _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
         F.regexp_replace("value", r"\r?\n$", "").alias("value"))

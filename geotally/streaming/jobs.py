@@ -39,9 +39,15 @@ HOURLY_DELAY = "1 hour"
 TRENDING_DELAY = "4 hours"
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of the landing directory as ``file_name, line_no, line``."""
-    return read_landing_lines(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger)
+def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                   numbered: bool = False) -> DataFrame:
+    """New files of the landing directory as ``file_name, line_no, line``.
+
+    Counting jobs read lines with the splittable reader (``line_no`` null);
+    jobs keyed by line ask for ``numbered=True`` (each file read whole).
+    """
+    return read_landing_lines(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
+                              numbered=numbered)
 
 
 def _watermarked(df: DataFrame, delay: str | None, ts: str = "dropoff_ts") -> DataFrame:
@@ -210,7 +216,7 @@ def start_ingest(spark: SparkSession, landing: str, trips: str, quarantine: str,
     quarantine table; blank lines go to neither. One checkpoint, so each file
     is ingested once across restarts."""
     from geotally.operators.layouts import CANONICAL_COLUMNS
-    checked = with_status(landing_stream(spark, landing, max_files_per_trigger))
+    checked = with_status(landing_stream(spark, landing, max_files_per_trigger, numbered=True))
     store = sinks.split_store(
         {"trips": lambda b: b.where(F.col("status") == OK).select(*LINE_KEY, *CANONICAL_COLUMNS),
          "quarantine": lambda b: b.where(F.col("status").isin(*STATUSES[1:-1]))
