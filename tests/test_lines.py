@@ -4,6 +4,7 @@ import datetime as dt
 
 from geotally.operators.layouts import dropoff_points, normalize_layouts, prefix_scan
 from geotally.operators.validation import with_status
+from geotally.sources.landing import read_positional_csv
 
 # Lines made up for the test, in both layouts plus damaged ones.
 LINES = [
@@ -47,3 +48,16 @@ def test_statuses(spark):
     got = {r["line_no"]: r["status"] for r in with_status(_lines(spark)).collect()}
     assert got == {1: "ok", 2: "ok", 3: "wrong_field_count", 4: "bad_dropoff_point", 5: "empty",
                    6: "empty", 7: "unknown_tag", 8: "bad_dropoff_time"}
+
+
+def test_positional_csv_reader(spark, tmp_path):
+    path = tmp_path / "taxi.csv"
+    path.write_text("\n".join(LINES[:3]) + "\n")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = read_positional_csv(spark, str(tmp_path)).collect()
+    assert len(rows) == 3
+    first, second, third = rows
+    assert first["tag"] == "yellow" and first["dropoff_lon_yellow"] == -74.0141
+    assert first["dropoff_ts"] == dt.datetime(2015, 12, 1, 0, 5)
+    assert second["dropoff_lat_green"] == 40.721
+    assert third["pickup_ts"] is None and third["dropoff_ts"] is None and third["pickup_lon"] is None
