@@ -29,6 +29,18 @@ def tag_fits_feed(feed: str = "feed", tag: str = "taxi_type") -> F.Column:
     return cond
 
 
+def merge_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Merge separately read feeds (name -> rows with ``taxi_type``) into one
+    frame with a ``feed`` column, matching columns by name whatever order each
+    feed produces them in, and keeping only the tags each feed may carry.
+    Works for streams as well (a union of streams is a stream)."""
+    merged = None
+    for name, frame in feeds.items():
+        tagged = frame.withColumn("feed", F.lit(name)).where(F.col("taxi_type").isin(*FEED_TAGS[name]))
+        merged = tagged if merged is None else merged.unionByName(tagged)
+    return merged
+
+
 def union_feeds(lines: DataFrame, feed_files: DataFrame,
                 broadcast_limit: int = FEED_BROADCAST_LIMIT) -> DataFrame:
     """Lines of all feeds as one trip stream, keeping only tags their feed may

@@ -61,3 +61,13 @@ def test_positional_csv_reader(spark, tmp_path):
     assert first["dropoff_ts"] == dt.datetime(2015, 12, 1, 0, 5)
     assert second["dropoff_lat_green"] == 40.721
     assert third["pickup_ts"] is None and third["dropoff_ts"] is None and third["pickup_lon"] is None
+
+
+def test_merge_feeds_matches_columns_by_name(spark):
+    from geotally.operators.feeds import merge_feeds
+    yellow = spark.createDataFrame([("yellow", 1), ("green", 2)], "taxi_type string, line_no int")
+    green = spark.createDataFrame([(3, "green"), (4, "Green")], "line_no int, taxi_type string")
+    mixed = spark.createDataFrame([("yellow", 5), ("green", 6), ("fhv", 7)], "taxi_type string, line_no int")
+    rows = merge_feeds({"yellow": yellow, "green": green, "mixed": mixed}).orderBy("line_no").collect()
+    assert [(r["feed"], r["line_no"], r["taxi_type"]) for r in rows] == [
+        ("yellow", 1, "yellow"), ("green", 3, "green"), ("mixed", 5, "yellow"), ("mixed", 6, "green")]
