@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators.feeds import union_feeds
+from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
 from geotally.operators.geofence import inside_any
 from geotally.operators.layouts import (KNOWN_TYPES, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
@@ -94,6 +94,30 @@ def backfill_arrival_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return office_alerts(rows, office_zones(spark, tables_dir))
 
 
+# --- delivery lateness ------------------------------------------------------
+
+# Lateness buckets: (label, upper bound in seconds, exclusive) in ascending order.
+LAG_BUCKETS = [("negative", 0), ("under_5m", 300), ("under_1h", 3600), ("under_4h", 14400),
+               ("under_1d", 86400), ("under_2d", 172800)]
+
+
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and lateness bucket, how many lines with a drop-off time landed
+    that long after the drop-off (file arrival minus drop-off time). The
+    profile tells how large a watermark delay must be to keep a share of rows.
+    """
+    listing = read_feed_files(spark, tables_dir).select("file_name", "feed", "arrived_at")
+    if listing.count() <= FEED_BROADCAST_LIMIT:
+        listing = F.broadcast(listing)
+    timed = csv_prefix_scan(spark, tables_dir).where(F.col("dropoff_ts").isNotNull()).select("file_name", "dropoff_ts")
+    lag = F.unix_micros("arrived_at") - F.unix_micros("dropoff_ts")
+    bucket = F.lit("later")
+    for label, bound in reversed(LAG_BUCKETS):
+        bucket = F.when(lag < F.lit(bound * 1_000_000), F.lit(label)).otherwise(bucket)
+    return (timed.join(listing, "file_name").groupBy("feed", bucket.alias("lag_bucket"))
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 # --- archive and feed together ----------------------------------------------
 
 def archive_feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ QUERIES = {
     "backfill_arrival_spikes": feed.backfill_arrival_spikes,
     "archive_feed_hourly_counts": feed.archive_feed_hourly_counts,
     "archive_and_feed_spikes": feed.archive_and_feed_spikes,
+    "arrival_lag_profile": feed.arrival_lag_profile,
 }
 
 ORDERED = {"zone_pair_arrival_counts", "first_windows"}
