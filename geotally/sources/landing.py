@@ -82,9 +82,8 @@ def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
 def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType = PREFIX_SCHEMA,
                         stream: bool = False, max_files_per_trigger: int | None = None,
                         timestamp_format: str | None = None) -> DataFrame:
-    """Spark's CSV reader with a fixed positional schema, as the counting jobs
-    were first written: fields past a line's end are null, extra fields are
-    ignored, unparseable values become null."""
+    """Spark's CSV reader with a fixed positional schema: fields past a line's
+    end are null, extra fields are ignored, unparseable values become null."""
     reader = spark.readStream if stream else spark.read
     reader = (reader.schema(schema).option("sep", ",").option("header", False)
               .option("mode", "PERMISSIVE").option("timeZone", "UTC")
