@@ -18,7 +18,7 @@ from geotally.operators.geofence import (OFFICE_ZONES, NamedZone, flag_name, ins
 from geotally.operators.layouts import KNOWN_TYPES
 from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
 from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
-                                        first_windows, windows_with_zeros)
+                                        first_windows, flat_window, windows_with_zeros)
 from geotally.sources.tables import read_trips, read_zones
 
 POINT_COLUMNS = ["taxi_type", "dropoff_ts", "dropoff_lon", "dropoff_lat"]
@@ -90,13 +90,18 @@ def geofence_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- zone arrival counts ----------------------------------------------------
 
 def zone_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-minute arrivals for every zone, zeros kept for windows with any arrival."""
+    """Ten-minute arrivals for every zone, zeros kept for windows with any arrival.
+
+    One scan: a left zone join keeps trips outside every zone (null zone), so
+    one aggregate gives both the windows that saw a trip and the per-zone
+    counts, which are then expanded to every zone.
+    """
     zones = read_zones(spark, tables_dir)
-    rows = arrivals(_trips(spark, tables_dir))
-    windows = count_by_window(rows, "dropoff_ts", TEN_MINUTES).select("window_start", "window_end")
-    hits = count_by_window(join_zones(rows, zones), "dropoff_ts", TEN_MINUTES, by=["zone"],
-                           name="arrivals")
-    return windows_with_zeros(windows, hits, zone_names(zones))
+    tagged = join_zones(arrivals(_trips(spark, tables_dir)), zones, how="left")
+    counted = (tagged.groupBy(F.window("dropoff_ts", TEN_MINUTES).alias("window"), "zone")
+               .agg(F.count("zone").alias("arrivals"))
+               .select(*flat_window(), "zone", "arrivals"))
+    return windows_with_zeros(counted, zone_names(zones))
 
 
 def zone_pair_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
