@@ -23,6 +23,8 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 WHOLE_TEXT = r"^[+-]?\d+$"
 MONEY_TEXT = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
 BLANK_TEXT = r"^\s*$"
+# A whole field wrapped in double quotes (no comma inside): keep its inner text.
+QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +38,14 @@ def is_blank(line: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """The comma-separated fields of a line, trailing empty fields kept."""
-    return F.split(_col(line), ",", -1)
+    """The comma-separated fields of a line, trailing empty fields kept, each
+    field wrapped in double quotes replaced by its inner text.
+
+    Unwrapping happens once per line (one regular expression over the line)
+    so that reading a field afterwards is a plain array lookup, however many
+    times the field is used.
+    """
+    return F.split(F.regexp_replace(_col(line), QUOTED_FIELD, "$1$2"), ",", -1)
 
 
 def field_count(line: Column | str) -> Column:
@@ -45,11 +53,8 @@ def field_count(line: Column | str) -> Column:
 
 
 def field_text(fields: Column, position: int) -> Column:
-    """Zero-based field as text: quotes unwrapped, empty or missing is null."""
-    raw = F.get(fields, position)
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    unwrapped = F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    return F.nullif(unwrapped, F.lit(""))
+    """Zero-based field of ``split_fields`` as text; empty or missing is null."""
+    return F.nullif(F.get(fields, position), F.lit(""))
 
 
 def parse_time(text: Column) -> Column:

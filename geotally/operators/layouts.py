@@ -9,6 +9,8 @@ expressions (one scan, no Python in the plan).
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +67,36 @@ CANONICAL_COLUMNS = [name for name, *_ in CANONICAL_LAYOUT]
 LINE_KEY = ["file_name", "line_no"]
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Fix the parsed columns of ``df`` so each is evaluated once per row.
+
+    Catalyst pushes a later filter (``dropoff_ts IS NOT NULL``, a tag test)
+    below the projection that parses a line, substituting the parse into the
+    filter - the line would be split and converted again for every reference.
+    Rows passed through a generator cannot be filtered below it, so later
+    filters read the parsed values instead of recomputing them.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def tag_of(fields: Column) -> Column:
     """Field 0 as text: the taxi type tag exactly as written (quotes unwrapped)."""
     return field_text(fields, 0)
 
 
-def prefix_scan(lines: DataFrame) -> DataFrame:
-    """First twelve fields of every non-blank line, by the fixed positional schema."""
+POINT_FIELDS = ("tag", "dropoff_ts", "dropoff_lon_green", "dropoff_lat_green",
+                "dropoff_lon_yellow", "dropoff_lat_yellow")
+
+
+def prefix_scan(lines: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """First twelve fields of every non-blank line, by the fixed positional
+    schema; ``only`` limits parsing to the named columns."""
     fields = split_fields("line")
-    cols = [parse_as(field_text(F.col("_f"), pos), typ).alias(name) for name, pos, typ in PREFIX_FIELDS]
-    return (lines.where(~is_blank("line"))
-            .select(*LINE_KEY, fields.alias("_f"))
-            .select(*LINE_KEY, *cols))
+    cols = [parse_as(field_text(F.col("_f"), pos), typ).alias(name) for name, pos, typ in PREFIX_FIELDS
+            if only is None or name in only]
+    return computed_once(lines.where(~is_blank("line"))
+                         .select(*LINE_KEY, fields.alias("_f"))
+                         .select(*LINE_KEY, *cols))
 
 
 def _layout_value(fields: Column, tag: Column, typ: str, yellow_pos, green_pos) -> Column:
@@ -102,7 +122,7 @@ def normalize_layouts(lines: DataFrame) -> DataFrame:
     """One canonical trip row per non-blank line, keyed by file_name, line_no."""
     split = lines.where(~is_blank("line")).select(*LINE_KEY, split_fields("line").alias("_f"))
     split = split.withColumn("_tag", tag_of(F.col("_f")))
-    return split.select(*LINE_KEY, *canonical_columns(F.col("_f"), F.col("_tag")))
+    return computed_once(split.select(*LINE_KEY, *canonical_columns(F.col("_f"), F.col("_tag"))))
 
 
 def dropoff_points(lines: DataFrame) -> DataFrame:

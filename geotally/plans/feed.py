@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
 from geotally.operators.geofence import inside_any
-from geotally.operators.layouts import (KNOWN_TYPES, dropoff_points, normalize_layouts,
+from geotally.operators.layouts import (KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
 from geotally.operators.validation import line_quality_counts, quarantine_lines
 from geotally.operators.windows import HOUR, count_by_window, count_matching_by_window
@@ -73,24 +73,28 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def backfill_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per drop-off hour over the whole landing directory, any tag."""
-    return count_by_window(csv_prefix_scan(spark, tables_dir), "dropoff_ts", HOUR)
+    return count_by_window(prefix_scan(_lines(spark, tables_dir), only=["dropoff_ts"]), "dropoff_ts", HOUR)
+
+
+def _line_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_arrivals(prefix_scan(_lines(spark, tables_dir), only=POINT_FIELDS))
 
 
 def backfill_geofence_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, yellow/green lines ending inside either office building."""
-    rows = line_arrivals(csv_prefix_scan(spark, tables_dir))
+    rows = _line_points(spark, tables_dir)
     return count_matching_by_window(rows, "dropoff_ts", HOUR, inside_any(office_zones(spark, tables_dir)))
 
 
 def backfill_zone_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute office-building arrivals over the whole landing directory."""
-    rows = line_arrivals(csv_prefix_scan(spark, tables_dir))
+    rows = _line_points(spark, tables_dir)
     return _office_window_counts(rows, office_zones(spark, tables_dir))
 
 
 def backfill_arrival_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge alerts at the office buildings over the whole landing directory."""
-    rows = line_arrivals(csv_prefix_scan(spark, tables_dir))
+    rows = _line_points(spark, tables_dir)
     return office_alerts(rows, office_zones(spark, tables_dir))
 
 
@@ -109,7 +113,8 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_feed_files(spark, tables_dir).select("file_name", "feed", "arrived_at")
     if listing.count() <= FEED_BROADCAST_LIMIT:
         listing = F.broadcast(listing)
-    timed = csv_prefix_scan(spark, tables_dir).where(F.col("dropoff_ts").isNotNull()).select("file_name", "dropoff_ts")
+    timed = (prefix_scan(_lines(spark, tables_dir), only=["dropoff_ts"])
+             .where(F.col("dropoff_ts").isNotNull()).select("file_name", "dropoff_ts"))
     lag = F.unix_micros("arrived_at") - F.unix_micros("dropoff_ts")
     bucket = F.lit("later")
     for label, bound in reversed(LAG_BUCKETS):
@@ -123,7 +128,7 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts over archive trips and landing lines together, any type."""
     archive = read_trips(spark, tables_dir).select("dropoff_ts")
-    feed = csv_prefix_scan(spark, tables_dir).select("dropoff_ts")
+    feed = prefix_scan(_lines(spark, tables_dir), only=["dropoff_ts"]).select("dropoff_ts")
     return count_by_window(archive.unionByName(feed), "dropoff_ts", HOUR)
 
 

@@ -23,12 +23,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Use every core for line parsing on a narrow input.
+
+    Parsing a raw line (split, validate and convert up to 22 fields) costs far
+    more than reading it. A lines table stored as a few large row groups scans
+    as a few tasks; when it has fewer partitions than the cluster's default
+    parallelism, lines are hash-partitioned by their unique key first. A large
+    input already scans in parallel and is left alone - no shuffle is added.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target, "file_name", "line_no")
+    return lines
+
+
 def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trips")
 
 
 def read_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_lines")
+    return spread_lines(read_table(spark, tables_dir, "trip_lines"))
 
 
 def read_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

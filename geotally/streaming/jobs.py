@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotally.operators.geofence import (NamedZone, inside_any, join_zones, matched_zone_names,
                                          zone_labels)
-from geotally.operators.layouts import KNOWN_TYPES, LINE_KEY, prefix_dropoff_points, prefix_scan
+from geotally.operators.layouts import (KNOWN_TYPES, LINE_KEY, POINT_FIELDS, prefix_dropoff_points,
+                                        prefix_scan)
 from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
 from geotally.operators.validation import OK, STATUSES, with_status
 from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
@@ -56,13 +57,13 @@ def _watermarked(df: DataFrame, delay: str | None, ts: str = "dropoff_ts") -> Da
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its parsed drop-off time, any tag."""
-    return prefix_scan(lines).select(*LINE_KEY, "tag", "dropoff_ts")
+    return prefix_scan(lines, only=["tag", "dropoff_ts"]).select(*LINE_KEY, "tag", "dropoff_ts")
 
 
 def arrival_lines(lines: DataFrame) -> DataFrame:
     """Lines tagged exactly yellow or green with a drop-off time, with the
     drop-off point of their layout: the lines that count as arrivals."""
-    points = prefix_dropoff_points(prefix_scan(lines))
+    points = prefix_dropoff_points(prefix_scan(lines, only=POINT_FIELDS))
     return points.where(F.col("taxi_type").isin(*KNOWN_TYPES) & F.col("dropoff_ts").isNotNull())
 
 
@@ -120,7 +121,7 @@ def zone_alerts(lines: DataFrame, zones: DataFrame, delay: str | None = TRENDING
 
 def zone_tagged_lines(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Yellow and green lines, one row per zone containing the drop-off point."""
-    points = prefix_dropoff_points(prefix_scan(lines)).where(F.col("taxi_type").isin(*KNOWN_TYPES))
+    points = prefix_dropoff_points(prefix_scan(lines, only=POINT_FIELDS)).where(F.col("taxi_type").isin(*KNOWN_TYPES))
     return join_zones(points, zones)
 
 
