@@ -139,7 +139,8 @@ def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL,
 
 def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: str = "dropoff_lat",
                keep: Sequence[str] = ("zone",), cell: float = DEFAULT_CELL,
-               broadcast_limit: int = BROADCAST_LIMIT, how: str = "inner") -> DataFrame:
+               broadcast_limit: int = BROADCAST_LIMIT, how: str = "inner",
+               max_cells: int = MAX_CELLS_PER_ZONE) -> DataFrame:
     """Every (point row, zone containing it) pair: the point's columns plus ``keep``.
 
     A point inside two overlapping zones gives two rows; with ``how="inner"`` a
@@ -149,7 +150,7 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     no filter inferred from the join slips below their watermark, and drop the
     null-zone rows after aggregating.
     """
-    index = zone_index(zones, cell)
+    index = zone_index(zones, cell, max_cells)
     stats = index.agg(F.count(F.lit(1)).alias("rows"),
                       F.count_if(F.col("cell_x") == BAND).alias("band")).first()
     index_rows, has_band = stats["rows"], stats["band"] > 0

@@ -98,3 +98,26 @@ def test_literal_and_table_forms_agree_and_rotation_is_irrelevant(spark, points,
     joined = [i for i, _ in _joined(spark, {"z": rotated}, points)]
     assert literal == joined
     assert _flags(spark, rotated, points) == flags
+
+
+def _join_ids(spark, rings, points, **kw):
+    out = join_zones(_points(spark, points), _zones(spark, rings), x="x", y="y", **kw)
+    return sorted((r["id"], r["zone"]) for r in out.collect()), out
+
+
+def test_fallback_paths_give_the_same_pairs(spark):
+    rings = {"a": SQUARE, "b": [(0.5, 0.5), (2, 0.5), (2, 2), (0.5, 2)],
+             "open": [(0.0, 0.0), (1.0, 0.0), (1.0, None), (0.0, 1.0)]}
+    points = [(0.75, 0.75), (0.25, 0.25), (1.5, 1.5), (5, 5), (-3.0, 0.5), (1, 1), (0, 0), (None, 0.5)]
+    expected, default = _join_ids(spark, rings, points)
+    assert "BroadcastHashJoin" in default._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled, plan = _join_ids(spark, rings, points, broadcast_limit=0)
+        physical = plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in physical
+    banded, _ = _join_ids(spark, rings, points, max_cells=1, cell=0.25)
+    assert expected == shuffled == banded
+    assert (0, "a") in expected and (4, "open") in expected
