@@ -11,7 +11,7 @@ Two strategies, one rule (``geotally.functions.geometry``):
   grid of ``cell`` degrees: a zone emits one index row per grid cell its
   bounding box touches, a point looks up its own cell, and the ray-casting
   test runs only on the candidates. The index is broadcast when its row count
-  is under ``broadcast_limit`` (checked, not assumed), so the large side is
+  and total edge count are under their limits (checked, not assumed), so the large side is
   never shuffled and a hot drop-off spot costs nothing extra; above the limit
   it becomes a shuffled equi-join whose skewed partitions AQE splits.
 
@@ -38,7 +38,8 @@ OFFICE_ZONES = ("meridian_tower", "quayside_center")
 
 DEFAULT_CELL = 0.01            # degrees; city zones touch one to four cells
 MAX_CELLS_PER_ZONE = 4096      # wider zones are indexed by latitude band
-BROADCAST_LIMIT = 2_000_000    # index rows; a few hundred bytes each
+BROADCAST_LIMIT = 2_000_000    # index rows
+BROADCAST_EDGES = 4_000_000    # edges summed over index rows; 32 bytes each
 MAX_NAMED_VERTICES = 10_000    # literal rings are compiled into the plan
 BAND = -(2 ** 62)              # x-cell key shared by all band-indexed zones
 
@@ -151,15 +152,16 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     null-zone rows after aggregating.
     """
     index = zone_index(zones, cell, max_cells)
-    stats = index.agg(F.count(F.lit(1)).alias("rows"),
+    stats = index.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges"),
                       F.count_if(F.col("cell_x") == BAND).alias("band")).first()
     index_rows, has_band = stats["rows"], stats["band"] > 0
+    index_edges = stats["edges"] or 0
     index = index.select(*[F.col(k).alias(f"_z_{k}") for k in keep if k != "zone"],
                          F.col("zone").alias("_z_zone"), F.col("edges").alias("_z_edges"),
                          F.col("min_y").alias("_z_min_y"), F.col("max_y").alias("_z_max_y"),
                          F.col("max_x").alias("_z_max_x"), F.col("west").alias("_z_west"),
                          F.col("cell_x").alias("_z_cx"), F.col("cell_y").alias("_z_cy"))
-    if index_rows <= broadcast_limit:
+    if index_rows <= broadcast_limit and index_edges <= BROADCAST_EDGES * broadcast_limit // BROADCAST_LIMIT:
         index = F.broadcast(index)
 
     # Null coordinates become NaN so the keys are never null (NaN matches no zone).
