@@ -27,13 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geotally.operators.geofence import (NamedZone, inside_any, join_zones, matched_zone_names,
                                          zone_labels)
-from geotally.operators.layouts import (KNOWN_TYPES, LINE_KEY, POINT_FIELDS, prefix_dropoff_points,
-                                        prefix_scan)
+from geotally.operators.layouts import (CANONICAL_COLUMNS, KNOWN_TYPES, LINE_KEY, POINT_FIELDS,
+                                        prefix_dropoff_points, prefix_scan)
 from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
 from geotally.operators.validation import OK, STATUSES, with_status
 from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
                                         count_matching_by_window, flat_window)
 from geotally.sources.landing import read_landing_lines
+from geotally.sources.tables import read_table, table_path
 from geotally.streaming import sinks
 
 HOURLY_DELAY = "1 hour"
@@ -216,7 +217,6 @@ def start_ingest(spark: SparkSession, landing: str, trips: str, quarantine: str,
     """Typed trips to a Parquet table, failing lines with their reason to a
     quarantine table; blank lines go to neither. One checkpoint, so each file
     is ingested once across restarts."""
-    from geotally.operators.layouts import CANONICAL_COLUMNS
     checked = with_status(landing_stream(spark, landing, max_files_per_trigger, numbered=True))
     store = sinks.split_store(
         {"trips": lambda b: b.where(F.col("status") == OK).select(*LINE_KEY, *CANONICAL_COLUMNS),
@@ -237,7 +237,6 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str = "trips",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table of the tables folder read as a stream (schema taken from
     the table, never inferred per file)."""
-    from geotally.sources.tables import read_table, table_path
     schema = read_table(spark, tables_dir, table).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
