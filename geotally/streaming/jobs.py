@@ -175,7 +175,8 @@ def _emit(df: DataFrame, checkpoint: str, store: str | None, trigger: str | None
             df = df.orderBy(order_by)
         return sinks.to_console(sinks.stream_writer(df, checkpoint, output_mode, trigger))
     writer = sinks.stream_writer(df, checkpoint, output_mode, trigger)
-    return sinks.to_batches(writer, sinks.batch_store(store))
+    callback = sinks.snapshot_store(store) if output_mode == "complete" else sinks.batch_store(store)
+    return sinks.to_batches(writer, callback)
 
 
 def start_to_parquet(df: DataFrame, output: str, checkpoint: str, trigger: str | None = None,

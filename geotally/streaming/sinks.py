@@ -141,6 +141,27 @@ def batch_store(path: str) -> Callable[[DataFrame, int], None]:
     return store
 
 
+def snapshot_store(path: str, keep: int = 2) -> Callable[[DataFrame, int], None]:
+    """Callback for complete-mode streams, whose every batch is the whole
+    table: batch ``N`` is written to ``batch_id=N`` and snapshots this callback
+    wrote earlier in the same run are removed beyond the latest ``keep``, so
+    the store does not grow with the number of triggers. A reader takes the
+    highest ``batch_id`` (``latest_snapshot``)."""
+    written: list[str] = []
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        target = f"{path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        if target not in written:
+            written.append(target)
+        spark = batch.sparkSession
+        while len(written) > keep:
+            old = written.pop(0)
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(old)
+            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+    return store
+
+
 def read_batch_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a batch store, with their ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
