@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = "1 hour"
+DAY = "1 day"
 TEN_MINUTES = "10 minutes"
 
 

@@ -17,7 +17,7 @@ from geotally.operators.geofence import (OFFICE_ZONES, NamedZone, flag_name, ins
                                          zone_labels, zone_names)
 from geotally.operators.layouts import KNOWN_TYPES
 from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
-from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
+from geotally.operators.windows import (DAY, HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
                                         first_windows, flat_window, windows_with_zeros)
 from geotally.sources.tables import read_trips, read_zones
 
@@ -89,21 +89,32 @@ def geofence_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- zone arrival counts ----------------------------------------------------
 
-def zone_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-minute arrivals for every zone, zeros kept for windows with any arrival.
+def zone_window_counts(rows: DataFrame, zones: DataFrame, duration: str) -> DataFrame:
+    """Arrivals per window for every zone, zeros kept for windows with any arrival.
 
     One scan: a left zone join keeps trips outside every zone (null zone), so
     one aggregate gives both the windows that saw a trip and the per-zone
     counts, which are then expanded to every zone.
     """
-    zones = read_zones(spark, tables_dir)
-    tagged = join_zones(arrivals(_trips(spark, tables_dir)), zones, how="left")
-    counted = (tagged.groupBy(F.window("dropoff_ts", TEN_MINUTES).alias("window"), "zone")
+    tagged = join_zones(rows, zones, how="left")
+    counted = (tagged.groupBy(F.window("dropoff_ts", duration).alias("window"), "zone")
                .agg(F.count("zone").alias("arrivals"))
                .select(*flat_window(), "zone", "arrivals"))
     return windows_with_zeros(counted, zone_names(zones))
 
 
+def zone_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute arrivals for every zone, zeros kept for windows with any arrival."""
+    return zone_window_counts(arrivals(_trips(spark, tables_dir)), read_zones(spark, tables_dir),
+                              TEN_MINUTES)
+
+
+def zone_daily_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per zone per UTC day for every zone, zeros kept for days with any
+    arrival: the daily load of each zone, for capacity planning."""
+    return zone_window_counts(arrivals(_trips(spark, tables_dir)), read_zones(spark, tables_dir), DAY)
+
+
 def zone_pair_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute arrivals at the two office buildings, one column each, in window order."""
     return _office_window_counts(arrivals(_trips(spark, tables_dir)),
@@ -163,3 +174,32 @@ def zone_alerts(rows: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge alerts for every zone of the zone table over the archive."""
     return zone_alerts(arrivals(_trips(spark, tables_dir)), read_zones(spark, tables_dir))
+
+
+def surge_summary(alerts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone of the zone table: how many surge alerts it raised and its
+    largest surge (most arrivals in an alerting interval, the earliest such
+    interval on ties). Zones without an alert report 0 and null peaks.
+
+    Alerts are few next to trips; they are reduced per zone (map-side partial
+    aggregation) and then matched to the zone table with an equi-join.
+    """
+    peak_order = F.struct(-F.col("arrivals"), F.col("window_end"))
+    per_zone = (alerts.groupBy("zone")
+                .agg(F.count(F.lit(1)).alias("alert_count"),
+                     F.max("arrivals").alias("peak_arrivals"),
+                     F.min_by("prev_count", peak_order).alias("peak_prev_count"),
+                     F.min_by("window_end", peak_order).alias("peak_window_end"),
+                     F.min("window_end").alias("first_alert_end"),
+                     F.max("window_end").alias("last_alert_end")))
+    return (zones.select("zone").join(per_zone, "zone", "left")
+            .select("zone", F.coalesce(F.col("alert_count"), F.lit(0)).cast("bigint").alias("alert_count"),
+                    "peak_arrivals", "peak_prev_count", "peak_window_end",
+                    "first_alert_end", "last_alert_end"))
+
+
+def zone_surge_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: number of surge alerts over the archive and the largest surge,
+    to rank the zones that surge most."""
+    zones = read_zones(spark, tables_dir)
+    return surge_summary(zone_alerts(arrivals(_trips(spark, tables_dir)), zones), zones)

@@ -21,6 +21,8 @@ QUERIES = {
     "previous_window_counts": archive.previous_window_counts,
     "arrival_spikes": archive.arrival_spikes,
     "zone_spike_alerts": archive.zone_spike_alerts,
+    "zone_daily_arrivals": archive.zone_daily_arrivals,
+    "zone_surge_summary": archive.zone_surge_summary,
     "csv_prefix_scan": feed.csv_prefix_scan,
     "normalize_layouts": feed.normalized_trips,
     "dropoff_coordinates": feed.dropoff_coordinates,

@@ -27,3 +27,22 @@ def test_doubling_rule_with_gap(spark):
 def test_previous_count_is_the_adjacent_interval(spark):
     pairs = interval_pairs(_arrivals(spark, [3, 0, 5])).where("arrivals > 0").orderBy("window_start")
     assert [(r["arrivals"], r["prev_count"]) for r in pairs.collect()] == [(3, 0), (5, 0)]
+
+
+def test_surge_summary_ties_and_quiet_zones(spark):
+    from geotally.plans.archive import surge_summary
+
+    t = lambda h: dt.datetime(2015, 12, 1, h, 0, tzinfo=dt.timezone.utc)
+    alerts = spark.createDataFrame(
+        [("a", t(9), 4, 12), ("a", t(7), 0, 12), ("a", t(8), 5, 11), ("b", t(5), 1, 30)],
+        "zone string, window_end timestamp, prev_count bigint, arrivals bigint")
+    zones = spark.createDataFrame([("a",), ("b",), ("quiet",)], "zone string")
+    got = {r["zone"]: r for r in surge_summary(alerts, zones).collect()}
+    assert set(got) == {"a", "b", "quiet"}
+    assert got["a"]["alert_count"] == 3
+    # Two intervals share the peak of 12; the earlier one is reported.
+    assert (got["a"]["peak_arrivals"], got["a"]["peak_prev_count"]) == (12, 0)
+    assert got["a"]["peak_window_end"].hour == 7
+    assert (got["a"]["first_alert_end"].hour, got["a"]["last_alert_end"].hour) == (7, 9)
+    assert got["b"]["alert_count"] == 1 and got["b"]["peak_arrivals"] == 30
+    assert got["quiet"]["alert_count"] == 0 and got["quiet"]["peak_arrivals"] is None
