@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
 from geotally.operators.geofence import inside_any
+from geotally.operators.lateness import late_lines_per_file
 from geotally.operators.layouts import (KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
 from geotally.operators.validation import line_quality_counts, quarantine_lines
@@ -123,6 +124,18 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: the watermark the hourly append stream (one file per
+    trigger in arrival order, one-hour delay) meets it with, and how many of its
+    lines with a drop-off time that stream counts and drops as late. Shows
+    which deliveries arrive too late for the stream to use."""
+    listing = read_feed_files(spark, tables_dir)
+    timed = (prefix_scan(_lines(spark, tables_dir), only=["dropoff_ts"])
+             .where(F.col("dropoff_ts").isNotNull())
+             .select("file_name", F.col("dropoff_ts").alias("event_ts")))
+    return late_lines_per_file(spark, timed, listing, window_seconds=3600, delay_seconds=3600)
+
 # --- archive and feed together ----------------------------------------------
 
 def archive_feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

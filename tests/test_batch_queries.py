@@ -36,6 +36,7 @@ QUERIES = {
     "archive_feed_hourly_counts": feed.archive_feed_hourly_counts,
     "archive_and_feed_spikes": feed.archive_and_feed_spikes,
     "arrival_lag_profile": feed.arrival_lag_profile,
+    "late_file_report": feed.late_file_report,
 }
 
 ORDERED = {"zone_pair_arrival_counts", "first_windows"}

@@ -46,3 +46,24 @@ def test_surge_summary_ties_and_quiet_zones(spark):
     assert (got["a"]["first_alert_end"].hour, got["a"]["last_alert_end"].hour) == (7, 9)
     assert got["b"]["alert_count"] == 1 and got["b"]["peak_arrivals"] == 30
     assert got["quiet"]["alert_count"] == 0 and got["quiet"]["peak_arrivals"] is None
+
+
+def test_exclusive_running_max_matches_brute_force(spark):
+    import random
+
+    from geotally.operators.lateness import exclusive_running_max
+
+    rnd = random.Random(7)
+    # Tied first keys, null values and a leading run of nulls.
+    rows = [(k // 3, f"f{k:03d}", None if k < 4 or rnd.random() < 0.2 else rnd.randint(0, 1000))
+            for k in range(120)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "t int, name string, v int")
+    got = {r["name"]: r["seen"] for r in
+           exclusive_running_max(spark, df, ["t", "name"], "v", "seen", partitions=7).collect()}
+    best, want = None, {}
+    for t, name, v in sorted(rows):
+        want[name] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
