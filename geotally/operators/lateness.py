@@ -27,29 +27,53 @@ from geotally.session import scratch_root
 
 
 def exclusive_running_max(spark: SparkSession, rows: DataFrame, order: Sequence[str], value: str,
-                          out: str, partitions: int | None = None) -> DataFrame:
+                          out: str, by: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """``rows`` plus ``out``: the largest non-null ``value`` of all rows before
-    this one in ``order`` (a unique key), null when there is none.
+    this one in ``order`` (unique within ``by``) among rows with the same
+    ``by`` keys, null when there is none.
 
     The range-partitioned table is checkpointed before it is read twice, so
     both reads see the same partition of every row even when a lost executor
-    forces a recomputation, and the lineage above it is cut.
+    forces a recomputation, and the lineage above it is cut. Without ``by`` the
+    per-partition table has one row per partition and is broadcast; with
+    ``by`` it has at most one row per partition and key (keys are contiguous
+    in the range order), so its join is left to the planner.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     scratch_root(spark)
-    ranged = (rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    ranged = (rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*by, *order]])
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    before_in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before_in_part = (Window.partitionBy("_part", *by).orderBy(*order)
+                      .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.max(value).over(before_in_part))
-    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = (ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
-                .select("_part", F.max("_part_max").over(earlier_parts).alias("_before")))
-    return (local.join(F.broadcast(per_part), "_part")
+    earlier_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = (ranged.groupBy("_part", *by).agg(F.max(value).alias("_part_max"))
+                .select("_part", *by, F.max("_part_max").over(earlier_parts).alias("_before")))
+    if not by:
+        per_part = F.broadcast(per_part)
+    return (local.join(per_part, ["_part", *by])
             .withColumn(out, F.greatest(F.col("_local"), F.col("_before")))
             .drop("_part", "_local", "_before"))
 
 
+def delivery_gaps(spark: SparkSession, listing: DataFrame, min_gap_seconds: int) -> DataFrame:
+    """Per feed, each stretch of at least ``min_gap_seconds`` without a file
+    arriving: the previous arrival, the arrival that ends the gap, the file
+    that ended it and the gap length in seconds.
+
+    Arrival times never decrease along the arrival order, so the previous
+    arrival is the running maximum of all earlier arrivals of the feed, which
+    spreads a feed holding most files over every range partition.
+    """
+    marked = exclusive_running_max(spark, listing.select("feed", "file_name", "arrived_at"),
+                                   ["arrived_at", "file_name"], "arrived_at", "gap_start", by=["feed"])
+    gap = (F.unix_micros("arrived_at") - F.unix_micros("gap_start")) / F.lit(1_000_000)
+    return (marked.where(gap >= min_gap_seconds)
+            .select("feed", "gap_start", F.col("arrived_at").alias("gap_end"), "file_name",
+                    gap.alias("gap_seconds")))
+
+
 def late_lines_per_file(spark: SparkSession, timed: DataFrame, listing: DataFrame, window_seconds: int,
                         delay_seconds: int) -> DataFrame:
     """Per listed file: the watermark it met and how many of its timed lines a

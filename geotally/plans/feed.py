@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
 from geotally.operators.geofence import inside_any
-from geotally.operators.lateness import late_lines_per_file
+from geotally.operators.lateness import delivery_gaps, late_lines_per_file
 from geotally.operators.layouts import (KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
 from geotally.operators.validation import line_quality_counts, quarantine_lines
@@ -136,6 +136,12 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("file_name", F.col("dropoff_ts").alias("event_ts")))
     return late_lines_per_file(spark, timed, listing, window_seconds=3600, delay_seconds=3600)
 
+
+def feed_delivery_gaps(spark: SparkSession, tables_dir: str, min_gap_minutes: int = 10) -> DataFrame:
+    """Per feed, every stretch of ``min_gap_minutes`` or more in which no file
+    landed: stalled deliveries, which hold the streams' watermarks back."""
+    return delivery_gaps(spark, read_feed_files(spark, tables_dir), min_gap_minutes * 60)
+
 # --- archive and feed together ----------------------------------------------
 
 def archive_feed_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

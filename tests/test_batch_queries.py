@@ -37,6 +37,7 @@ QUERIES = {
     "archive_and_feed_spikes": feed.archive_and_feed_spikes,
     "arrival_lag_profile": feed.arrival_lag_profile,
     "late_file_report": feed.late_file_report,
+    "feed_delivery_gaps": feed.feed_delivery_gaps,
 }
 
 ORDERED = {"zone_pair_arrival_counts", "first_windows"}

@@ -67,3 +67,23 @@ def test_exclusive_running_max_matches_brute_force(spark):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == want
+
+
+def test_keyed_running_max_restarts_per_key(spark):
+    import random
+
+    from geotally.operators.lateness import exclusive_running_max
+
+    rnd = random.Random(11)
+    # One key holds most rows; the others are small, and some values are null.
+    rows = [(rnd.choice(["hot"] * 6 + ["b", "c"]), k // 2, f"f{k:03d}",
+             None if rnd.random() < 0.15 else rnd.randint(0, 500)) for k in range(150)]
+    df = spark.createDataFrame(rows, "key string, t int, name string, v int")
+    got = {r["name"]: r["seen"] for r in
+           exclusive_running_max(spark, df, ["t", "name"], "v", "seen", by=["key"], partitions=6).collect()}
+    want, best = {}, {}
+    for key, t, name, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        want[name] = best.get(key)
+        if v is not None:
+            best[key] = v if best.get(key) is None else max(best[key], v)
+    assert got == want
