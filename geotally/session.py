@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -66,15 +67,17 @@ def _bound_listing_tasks(spark: SparkSession) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent a local folder is created and registered as the
-    checkpoint directory, which is only appropriate for single-machine runs.
+    A local session without the setting gets a fresh temporary folder. On a
+    cluster the setting is needed, because executors and driver share no disk.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    return sc.getCheckpointDir().rstrip("/")
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        configured = sc.getCheckpointDir()
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
@@ -85,3 +88,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where it was loaded.
+
+    Executors elsewhere need it installed or sent with ``--py-files``.
+    """
+    root = str(Path(__file__).resolve().parent.parent)
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
