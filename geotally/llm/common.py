@@ -37,6 +37,19 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def only_kept(documents: DataFrame, decisions: DataFrame, id_column: str) -> DataFrame:
+    """Documents that ``decisions`` (``id, kept``) does not drop, each identifier once.
+
+    Documents without an identifier always stay. Only dropped identifiers are joined.
+    """
+    decisions = saved(decisions.select(F.col(id_column).alias("decided"), "kept").where("decided is not null"), "decisions")
+    dropped = small_side(decisions.where("not kept").select("decided"))
+    left = documents.join(dropped, documents[id_column] == dropped["decided"], "left_anti")
+    if decisions.groupBy("decided").count().where("count > 1").head(1):
+        left = left.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(left.where(F.col(id_column).isNull()))
+    return left
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder that executors share; makes the folder."""
     system, path = fs.FileSystem.from_uri(uri)

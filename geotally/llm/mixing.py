@@ -2,8 +2,10 @@
 
 Sizes are summed per source, targets follow from the weights, and every document
 is taken ``floor(rate)`` times plus once more with a probability equal to the
-rate's fraction, decided by a seeded hash of its identifier. All steps are Spark
-SQL functions.
+rate's fraction. A seeded hash starts the draws of a source, which then go through
+its documents by size: each document has exactly its probability, and documents of
+any size are taken in proportion, so even a small source comes near its target. All
+steps are Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from geotally.llm.common import saved, small_side
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Documents of a source that are drawn in one go, about.
+STRATUM = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -61,23 +65,32 @@ def mix_plan(documents: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Returns ``id, size, source_size, target, copies``, one row per document, with ``id``
     named as in the input. Null and empty texts have size 0; a null source is a source of
-    its own; rows that repeat an identifier are taken equally often. Texts are read once.
+    its own; rows that repeat an identifier are drawn one by one. Texts are read once.
     """
     sizes = saved(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
                                    word_count(F.col(text_column)).alias("size")), "sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = small_side(saved(source_targets(totals, weights, max_repeats), "targets").withColumnRenamed("source", "name"), 50_000)
+    totals = saved(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), "totals")
+    strata = totals.select(F.col("source").alias("name"), F.ceil(F.col("n") / STRATUM).alias("strata"))
+    targets = source_targets(totals, weights, max_repeats).withColumnRenamed("source", "other")
+    targets = small_side(saved(strata.join(targets, F.col("name").eqNullSafe(F.col("other"))).drop("other"), "targets"), 50_000)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    whole = F.floor(rate)
-    copies = whole + (seeded_uniform(F.col("id"), seed) < rate - whole).cast("long")
-    return (sizes.join(targets, F.col("source").eqNullSafe(F.col("name")), "left")
-            .select(F.col("id").alias(id_column), "size", "source_size", "target", copies.alias("copies")))
+    rated = (sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).withColumn("rate", rate)
+             .withColumn("stratum", F.pmod(F.xxhash64(F.lit(seed), "id"), "strata")))
+    nth = F.row_number().over(Window.partitionBy("source", "stratum").orderBy("size", F.xxhash64(F.lit(seed), "id"), "id"))
+    drawn = rated.withColumn("whole", F.floor("rate")).withColumn("part", F.col("rate") - F.col("whole")).withColumn(
+        "from", seeded_uniform(F.concat_ws("/", "source", "stratum"), seed) + (nth - 1) * F.col("part"))
+    copies = F.col("whole") + F.floor(F.col("from") + F.col("part")) - F.floor("from")
+    return drawn.select(F.col("id").alias(id_column), "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: each document's row as often as ``mix_plan`` takes it, columns unchanged."""
+    """The mix itself: each document's row as often as ``mix_plan`` takes it, columns unchanged.
+
+    Rows that repeat an identifier are all taken as often as the one taken most.
+    """
     plan = mix_plan(documents, id_column, **options)
-    other = small_side(saved(plan.where("copies <> 1").select(F.col(id_column).alias("key"), "copies").distinct(), "copies"))
+    plan = plan.groupBy(F.col(id_column).alias("key")).agg(F.max("copies").alias("copies"))
+    other = small_side(saved(plan.where("copies <> 1"), "copies"))
     rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
     times = F.coalesce("copies", F.lit(1)).cast("int")
     return (rows.join(other, F.col("id").eqNullSafe(F.col("key")), "left")

@@ -15,11 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 BLOCK = 4096  # bytes compressed at once; more would let a text's own words outweigh the dictionary
 LEVEL = 3
-FEATURES = "difference double, ratio double, log_bytes double"
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -43,19 +42,16 @@ class QualityModel:
     bad: bytes
     weights: list[float] | None  # of a constant and the features; None if a label is missing
 
-    def features(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the last column, the text, by its features."""
+    def features(self, texts: list[str | None]) -> np.ndarray:
+        """A row per text."""
         good, bad = compressor(self.good), compressor(self.bad)
-        for batch in batches:
-            values = np.array([text_features(t, good, bad) for t in batch.column(batch.num_columns - 1).to_pylist()]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(v) for v in values.T)],
-                                             names=[*batch.schema.names[:-1], "difference", "ratio", "log_bytes"])
+        return np.array([text_features(t, good, bad) for t in texts]).reshape(-1, 3)
 
-    def probability(self) -> Column:
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """The probability that each text is good."""
         if self.weights is None:
-            return F.lit(0.5)
-        terms = [F.lit(float(w)) * c for w, c in zip(self.weights, (F.lit(1.0), F.col("difference"), F.col("ratio"), F.col("log_bytes")))]
-        return 1 / (1 + F.exp(-sum(terms[1:], terms[0])))
+            return np.full(len(texts), 0.5)
+        return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.features(texts) @ np.array(self.weights[1:]), -500, 500)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 60) -> list[float]:
@@ -90,7 +86,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     model = QualityModel(good, bad, None)
     if min(len(good), len(bad)) < 8:
         return model
-    fitted = known.where("place % 2 <> 0").select("quality", "text").mapInArrow(model.features, f"quality int, {FEATURES}").toPandas()
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = model.features(batch.column(1).to_pylist()).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=["quality", "difference", "ratio", "log_bytes"])
+
+    fitted = known.where("place % 2 <> 0").select("quality", "text").mapInArrow(
+        measured, "quality int, difference double, ratio double, log_bytes double").toPandas()
     if fitted["quality"].nunique() == 2:
         model.weights = fit_logistic(fitted.iloc[:, 1:].to_numpy(), fitted["quality"].to_numpy())
     return model
@@ -101,7 +104,20 @@ def score_quality(documents: DataFrame, model: QualityModel, id_column: str = "d
 
     Null texts score as empty ones; repeated rows score alike.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(model.features, f"id {kind}, {FEATURES}").select(
-        F.col("id").alias(id_column), model.probability().alias("score"))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(batch.column(1).to_pylist()))], names=[id_column, "score"])
+
+    rows = documents.select(id_column, text_column)
+    return rows.mapInArrow(score, f"`{id_column}` {rows.schema[0].dataType.simpleString()}, score double")
+
+
+def good_documents(documents: DataFrame, model: QualityModel, least_score: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The documents that score at least ``least_score``, columns unchanged."""
+    place = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column(place).to_pylist()) >= least_score))
+
+    return documents.mapInArrow(keep, documents.schema)

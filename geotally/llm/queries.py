@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geotally.llm import archives, chats, exact_copies, mixing, near_texts, packing, quality, repeats, token_shards
+from geotally.llm import archives, chats, exact_copies, mixing, near_texts, near_vectors, packing, quality, repeats, token_shards
 from geotally.llm.common import fresh_path
 from geotally.session import share_package
 from geotally.sources import tables
@@ -83,3 +83,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that start earlier."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label linked by a cosine of at least 0.93."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
