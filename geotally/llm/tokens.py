@@ -34,6 +34,8 @@ class PieceEncoder:
         ends = [i for word, i in self.tokenizer.get_vocab().items() if word.endswith("</w>")]
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_word[ends] = True
+        normal = self.tokenizer.normalizer
+        self.lowers = normal is not None and normal.normalize_str("AB") == "ab"
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids with the end id appended; null is the empty text."""
@@ -42,33 +44,32 @@ class PieceEncoder:
             return [np.array(e.ids, "<u4").tobytes() + self.end for e in encoded]
         pieces = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(new) > self.most_pieces:
-            self.known.clear()
-            new = set().union(*pieces)
+        if len(self.known) + len(new) > self.most_pieces:  # keep what is in use now, mostly frequent words
+            self.known = {p: self.known[p] for p in set().union(*pieces).intersection(self.known)}
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, p)) + self.end for p in pieces]
 
     def _learn(self, pieces: set[str]) -> None:
+        known = self.known
         marked = {p: m.groups() for p in pieces if not p.isalpha() and (m := WORD_AND_MARKS.fullmatch(p))}
-        simple = {p for p in pieces if p not in marked} | {part for parts in marked.values() for part in parts}
-        simple.difference_update(self.known)
-        words = sorted(p for p in simple if p.isalpha())
-        for i in range(0, len(words), 2000):
-            self._learn_words(words[i:i + 2000])
+        simple = pieces.difference(marked).union(*marked.values()).difference(known)
+        same = {p: low for p in simple if self.lowers and p.isascii() and p.isalpha() and (low := p.lower()) != p}
+        simple = simple.difference(same).union(same.values()).difference(known)
+        words = [p for p in simple if p.isalpha()]
+        for i in range(0, len(words), 5000):
+            self._learn_words(words[i:i + 5000])
         self._learn_alone(p for p in simple if not p.isalpha())
-        for piece, (word, marks) in marked.items():
-            self.known[piece] = self.known[word] + self.known[marks]
+        known.update({p: known[low] for p, low in same.items()})
+        known.update({p: known[word] + known[marks] for p, (word, marks) in marked.items()})
 
     def _learn_words(self, words: list[str]) -> None:
         """Encode many words as one text and cut its ids at the ends of words."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(words):  # lower-casing has split a word
             return self._learn_alone(words)
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, (ends * 4).tolist()):
-            self.known[word] = raw[start:end]
-            start = end
+        raw, ends = ids.tobytes(), (ends * 4).tolist()
+        self.known.update({word: raw[a:b] for word, a, b in zip(words, [0, *ends], ends)})
 
     def _learn_alone(self, pieces: Iterable[str]) -> None:
         pieces = list(pieces)
