@@ -29,12 +29,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS, count: int | None = None) -> DataFrame:
     """Mark a saved table of narrow rows for broadcast if it has at most ``rows`` rows.
 
     A larger table is returned as it is, so the join shuffles both sides.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if (df.count() if count is None else count) <= rows else df
 
 
 def only_kept(documents: DataFrame, decisions: DataFrame, id_column: str) -> DataFrame:

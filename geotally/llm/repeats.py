@@ -38,24 +38,34 @@ NULL_ID = (1 << 63) - 1
 CHECK = Powers(0xD1B54A32D192ED03)
 
 SUFFIX = np.dtype([("a", "<u8"), ("b", "<u8"), ("doc", "<i8"), ("at", "<u4"), ("n", "<u1")])
+STRING = np.dtype([("a", "<u8"), ("b", "<u4"), ("doc", "<i8"), ("at", "<u4"), ("n", "<u1")])
 SPAN = np.dtype([("doc", "<i8"), ("at", "<u4"), ("n", "<u1")])
 KNOWN, REPEAT, SHARED = "known", "repeat", "shared"
 PACKED = pa.schema([("kind", pa.string()), ("bucket", pa.int32()), ("rows", pa.binary())])
 PACKED_SQL = "kind string, bucket int, rows binary"
 
 
+HASHES = ("a", "b")
+
+
 def packed(rows: np.ndarray) -> bytes:
-    """Column after column, which compresses better than row after row."""
-    return b"".join(np.ascontiguousarray(rows[name]).tobytes() for name in rows.dtype.names)
+    """Rows in the order of their places: hashes as they are, then compressed differences of the places."""
+    hashes = b"".join(np.ascontiguousarray(rows[name]).tobytes() for name in rows.dtype.names if name in HASHES)
+    places = b"".join(np.diff(rows[name], prepend=rows.dtype[name].type(0)).tobytes() for name in SPAN.names)
+    return len(rows).to_bytes(8, "little") + hashes + zstandard.ZstdCompressor(level=1).compress(places)
 
 
 def unpacked(raws: list[bytes], kind: np.dtype) -> np.ndarray:
     parts = []
     for raw in raws:
-        part, at = np.empty(len(raw) // kind.itemsize, kind), 0
-        for name in kind.names:
+        part, at = np.empty(int.from_bytes(raw[:8], "little"), kind), 8
+        for name in (n for n in kind.names if n in HASHES):
             part[name] = np.frombuffer(raw, kind[name], len(part), at)
-            at += part[name].nbytes
+            at += len(part) * kind[name].itemsize
+        places, at = zstandard.ZstdDecompressor().decompress(raw[at:]), 0
+        for name in SPAN.names:
+            part[name] = np.cumsum(np.frombuffer(places, kind[name], len(part), at), dtype=kind[name])
+            at += len(part) * kind[name].itemsize
         parts.append(part)
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
@@ -71,6 +81,7 @@ def dealt(kind: str, rows: np.ndarray, bucket: np.ndarray) -> Iterator[pa.Record
 
 
 def by_document(kind: str, rows: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    rows = rows[np.lexsort((rows["at"], rows["doc"]))]
     spans = np.empty(len(rows), SPAN)
     for name in SPAN.names:
         spans[name] = rows[name]
@@ -124,10 +135,10 @@ def hashed_strings(doc: int, text: bytes, blocks: np.ndarray, width: int) -> np.
     """Each string of the given blocks of one text."""
     at = np.repeat(blocks["at"].astype(np.int64), blocks["n"])
     at += np.arange(len(at)) - np.repeat(np.cumsum(blocks["n"], dtype=np.int64) - blocks["n"], blocks["n"])
-    raw, out = np.frombuffer(text, np.uint8), np.empty(len(at), SUFFIX)
+    raw, out = np.frombuffer(text, np.uint8), np.empty(len(at), STRING)
     for name, powers in (("a", POWERS), ("b", CHECK)):
         sums, down = prefix_sums(raw, powers)
-        out[name] = mixed((sums[at + width] - sums[at]) * down[at])
+        out[name] = mixed((sums[at + width] - sums[at]) * down[at]) & np.uint64(np.iinfo(out.dtype[name]).max)
     out["doc"], out["at"], out["n"] = doc, at, 1
     return out
 
@@ -198,7 +209,7 @@ def compared(buckets: int, splitting: np.ndarray | None):
         if known:
             batches = [table_of({"kind": [REPEAT], "bucket": table["bucket"][:1], "rows": [packed(unpacked(table["rows"].to_pylist(), SPAN))]}, PACKED)]
             return pa.Table.from_batches(batches)
-        rows, first = in_order(unpacked(table["rows"].to_pylist(), SUFFIX))
+        rows, first = in_order(unpacked(table["rows"].to_pylist(), STRING if splitting is None else SUFFIX))
         batches = list(by_document(REPEAT, rows[~first], buckets))
         if splitting is not None:
             rows = rows[first]
