@@ -12,14 +12,16 @@ Texts are joined when the Jaccard similarity of their shingle sets reaches a thr
 3. The candidate groups are verified on the exact shingle sets of their texts, in blocks of
    bounded size. This gives each class's links and the final groups.
 
-A bucket that stays large down to the last level holds sets that agree on every choice; it
-becomes a candidate group as it is, without comparisons, so nothing is capped.
+A large bucket that keeps most of its parent's sets after another choice holds sets that are
+similar to each other; it becomes a candidate group as it is, without comparisons. So does one
+that is still large at the last level. Nothing is capped.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,9 @@ from geotally.llm.tokens import text_groups
 
 SKETCH = 128      # min-hashes per set
 BUCKET = 300      # sets compared by brute force at most
-LEVELS = 10       # choices in a path at most
+LEVELS = 8        # choices in a path at most
 BLOCK = 800       # sets verified against each other at once
-RUNS = 5          # runs between two looks at the recall
+RUNS = 8          # runs between two looks at the recall
 FACTORS = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 SETS = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("sketch", pa.binary())])
@@ -104,44 +106,42 @@ def candidate_edges(sets: DataFrame, similarity: float, recall: float) -> DataFr
     """Edges that connect every pair of similar sets with probability ``recall`` at least."""
     spread = math.sqrt(similarity * (1 - similarity) / SKETCH)
     compare = linked_in_bucket(math.floor(SKETCH * (similarity - 4 * spread)))
-    edges, active, run, missed = [], sets.select("id", "sketch"), 0, None
+    active, run, missed, found = sets.select("id", "sketch"), 0, None, None
     while True:
-        rows = saved(active.mapInArrow(chosen_paths(range(run, run + RUNS)), "id long, path array<long>"), "paths")
-        done = []
+        paths = saved(active.mapInArrow(chosen_paths(range(run, run + RUNS)), "id long, path array<long>"), "paths")
+        rows, small, dense, deeper = paths.withColumn("parent", F.lit(None).cast("long")), [], [], []
         for level in range(1, LEVELS + 1):
             keyed = rows.withColumn("bucket", F.element_at("path", level))
-            sizes = saved(keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"), "buckets")
-            shared = keyed.join(small_side(sizes), "bucket")
-            small = shared if level == LEVELS else shared.where(F.col("n") <= BUCKET)
-            if level == LEVELS:
-                edges.append(saved(small.where((F.col("n") > BUCKET) & (F.col("id") != F.col("first"))).select(F.col("id").alias("a"), F.col("first").alias("b")), "links"))
-                small = small.where(F.col("n") <= BUCKET)
-            edges.append(saved(small.select("bucket", "id").join(sets.select("id", "sketch"), "id")
-                               .groupBy("bucket").applyInArrow(compare, "a long, b long").distinct(), "links"))
-            if level == LEVELS or not sizes.where(F.col("n") > BUCKET).head(1):
+            similar = F.lit(level == LEVELS) | F.coalesce(F.col("n") >= similarity * F.col("parent"), F.lit(False))
+            kind = F.when(F.col("n") <= BUCKET, "small").when(similar, "dense").otherwise("large")
+            sizes = saved(keyed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("parent").alias("parent"))
+                          .where("n > 1").select("bucket", "n", "first", kind.alias("kind")), "buckets")
+            number = {r.kind: r[1] for r in sizes.groupBy("kind").count().collect()}
+            shared = saved(keyed.drop("parent").join(small_side(sizes, count=sum(number.values())), "bucket"), "shared")
+            small.append(shared.where("kind = 'small'").select("bucket", "id"))
+            if "dense" in number:
+                dense.append(shared.where("kind = 'dense' and id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+            if "large" not in number:
                 break
-            rows = saved(shared.where(F.col("n") > BUCKET).select("id", "path"), "paths")
-            done.append(rows.select("id", F.lit(level).alias("level")))
+            rows = shared.where("kind = 'large'").select("id", "path", F.col("n").alias("parent"))
+            deeper.append(rows.select("id", F.lit(level).alias("level")))
+        compared = (reduce(DataFrame.unionByName, small).join(active, "id")
+                    .groupBy("bucket").applyInArrow(compare, "a long, b long"))
+        edges = saved(reduce(DataFrame.unionByName, dense, compared).distinct(), "links")
+        found = edges if found is None else found.unionByName(edges)
         run += RUNS
-        if not done:
-            break
-        # A set that went down to level k met a similar one there with probability similarity**k.
-        deeper = done[0]
-        for rows_ in done[1:]:
-            deeper = deeper.unionByName(rows_)
+        if not deeper:
+            return found
+        # A pair that stays together for k choices in a run does so with probability similarity**k.
         chance = lambda k: F.log(1 - F.pow(F.lit(similarity), k))
-        gained = deeper.groupBy("id").agg(F.sum(chance(F.col("level") + 1) - chance(F.col("level"))).alias("more"))
-        gained = gained.select("id", (F.col("more") + RUNS * math.log(1 - similarity)).alias("log_miss"))
-        missed = gained if missed is None else missed.unionByName(gained).groupBy("id").agg(F.sum("log_miss").alias("log_miss"))
-        missed = saved(missed, "missed")
+        more = reduce(DataFrame.unionByName, deeper).select("id", (chance(F.col("level") + 1) - chance(F.col("level"))).alias("log_miss"))
+        every = active.select("id", F.lit(RUNS * math.log(1 - similarity)).alias("log_miss")).unionByName(more)
+        missed = every if missed is None else missed.unionByName(every)
+        missed = saved(missed.groupBy("id").agg(F.sum("log_miss").alias("log_miss")), "missed")
         still = missed.where(F.col("log_miss") > math.log(1 - recall)).select("id")
-        active = saved(sets.select("id", "sketch").join(still, "id"), "active")
+        active = saved(active.join(still, "id"), "active")
         if not active.head(1):
-            break
-    found = edges[0]
-    for more in edges[1:]:
-        found = found.unionByName(more)
-    return found.distinct()
+            return found
 
 
 def with_shingles(size: int):
