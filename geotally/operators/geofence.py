@@ -25,12 +25,14 @@ Two strategies, one rule (``geotally.functions.geometry``):
 
 from __future__ import annotations
 
+import json
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions.geometry import (WEST_MARGIN, Vertex, edges_contain, edges_extent,
+from geotally.functions.geometry import (EDGE_TYPE, WEST_MARGIN, Vertex, edges_contain, edges_extent,
+                                         literal_edges,
                                          ring_contains, ring_edges, ring_is_closed, vertices_of)
 
 # The two office buildings whose arrivals are counted and watched for surges.
@@ -40,7 +42,7 @@ DEFAULT_CELL = 0.01            # degrees; city zones touch one to four cells
 MAX_CELLS_PER_ZONE = 4096      # wider zones are indexed by latitude band
 BROADCAST_LIMIT = 2_000_000    # index rows
 BROADCAST_EDGES = 4_000_000    # edges summed over index rows; 32 bytes each
-MAX_NAMED_VERTICES = 10_000    # literal rings are compiled into the plan
+COMPILED_VERTICES = 1_000      # longer rings are tested as an array instead of an expression per edge
 BAND = -(2 ** 62)              # x-cell key shared by all band-indexed zones
 
 
@@ -55,20 +57,19 @@ class NamedZone:
         return self.label if self.label is not None else self.zone
 
     def contains(self, x: Column, y: Column) -> Column:
-        return ring_contains(x, y, self.vertices)
+        if len(self.vertices) <= COMPILED_VERTICES:
+            return ring_contains(x, y, self.vertices)
+        edges = json.dumps([dict(zip(("x1", "y1", "x2", "y2"), e)) for e in literal_edges(self.vertices)])
+        return edges_contain(x, y, F.from_json(F.lit(edges), EDGE_TYPE))
 
 
 def named_zones(zones: DataFrame, names: Iterable[str] = OFFICE_ZONES) -> list[NamedZone]:
     """Fetch a few zones by name. Zone names are unique, so this reads at most
-    ``len(names)`` rows; each ring's size is checked before it is compiled."""
+    ``len(names)`` rows."""
     names = list(names)
     rows = (zones.where(F.col("zone").isin(names))
-            .select("zone", "label", "ring", F.size("ring").alias("n")).collect())
-    found = {}
-    for row in rows:
-        if row["n"] is not None and row["n"] > MAX_NAMED_VERTICES:
-            raise ValueError(f"zone {row['zone']!r} has {row['n']} vertices; join it as a table instead")
-        found[row["zone"]] = NamedZone(row["zone"], row["label"], vertices_of(row["ring"]))
+            .select("zone", "label", "ring").collect())
+    found = {row["zone"]: NamedZone(row["zone"], row["label"], vertices_of(row["ring"])) for row in rows}
     missing = [n for n in names if n not in found]
     if missing:
         raise ValueError(f"zones not in the zone table: {missing}")
@@ -189,12 +190,9 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     return out
 
 
-def zone_names(zones: DataFrame, limit: int = 100_000) -> list[str]:
-    """All zone names, for outputs that list every zone (size-checked)."""
-    n = zones.count()
-    if n > limit:
-        raise ValueError(f"{n} zones exceed the {limit} that can be listed per window")
-    return [r["zone"] for r in zones.select("zone").collect()]
+def zone_names(zones: DataFrame) -> Column:
+    """All zone names as an array, for outputs that list every zone."""
+    return F.array(*[F.lit(r["zone"]) for r in zones.select("zone").collect()])
 
 
 def zone_display(zones: DataFrame) -> DataFrame:

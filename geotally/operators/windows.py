@@ -65,7 +65,7 @@ def count_matching_by_window(df: DataFrame, ts: str, duration: str, condition: C
     return counted.where(F.col(name) > 0).select(*flat_window(), name)
 
 
-def windows_with_zeros(counted: DataFrame, names: Sequence[str], key: str = "zone",
+def windows_with_zeros(counted: DataFrame, names: Column, key: str = "zone",
                        value: str = "arrivals") -> DataFrame:
     """Every (window, name) pair for the windows in ``counted``, with the count
     or 0.
@@ -73,14 +73,14 @@ def windows_with_zeros(counted: DataFrame, names: Sequence[str], key: str = "zon
     ``counted`` holds (window_start, window_end, key, value) rows; a null key
     marks a window that saw rows but none for any name. Rows are gathered per
     window into a small map (at most one entry per name, so bounded by the
-    dimension, not by the data) and expanded over ``names``, a size-checked
-    list - one pipeline, no join back to the counts.
+    dimension, not by the data) and expanded over ``names``, an array column -
+    one pipeline, no join back to the counts.
     """
     entries = F.filter(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))),
                        lambda e: e["k"].isNotNull())
     per_window = counted.groupBy("window_start", "window_end").agg(F.map_from_entries(entries).alias("_m"))
     grid = per_window.select("window_start", "window_end", "_m",
-                             F.explode(F.array(*[F.lit(n) for n in names])).alias(key))
+                             F.explode(names).alias(key))
     return grid.select("window_start", "window_end", key,
                        F.coalesce(F.col("_m")[F.col(key)], F.lit(0)).cast("bigint").alias(value))
 

@@ -139,6 +139,28 @@ def first_windows_of_office_counts(spark: SparkSession, tables_dir: str, n: int
     return first_windows(_office_window_counts(rows, office_zones(spark, tables_dir)), n)
 
 
+def office_weekday_profile(spark: SparkSession, tables_dir: str, start: str = "2015-11-01",
+                           end: str = "2015-12-01") -> DataFrame:
+    """Mean ten-minute arrivals per office building by weekday and time of day: the
+    typical load that a surge is judged against. Every interval from ``start`` up to
+    ``end`` (UTC) counts, with 0 where no trip ended."""
+    zones = office_zones(spark, tables_dir)
+    first, last = (F.lit(t).cast("timestamp") for t in (start, end))
+    rows = arrivals(_trips(spark, tables_dir)).where((F.col("dropoff_ts") >= first) & (F.col("dropoff_ts") < last))
+
+    def by_time(df: DataFrame, ts: str, count: str) -> DataFrame:
+        return (df.groupBy("zone", (F.weekday(ts) + 1).alias("weekday"), F.date_format(ts, "HH:mm").alias("time_of_day"))
+                .agg(F.count("*").alias(count)))
+
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(z.zone) for z in zones])).alias("zone"),
+                                  F.sequence(first, last - F.expr(f"interval {TEN_MINUTES}"), F.expr(f"interval {TEN_MINUTES}")).alias("slots"))
+    intervals = by_time(every.select("zone", F.explode("slots").alias("slot")), "slot", "intervals")
+    tagged = rows.select(F.window("dropoff_ts", TEN_MINUTES)["start"].alias("slot"), F.explode(matched_zone_names(zones)).alias("zone"))
+    load = F.coalesce("arrivals", F.lit(0)).cast("bigint")
+    return (intervals.join(by_time(tagged, "slot", "arrivals"), ["zone", "weekday", "time_of_day"], "left")
+            .select("zone", "weekday", "time_of_day", "intervals", load.alias("arrivals"), (load / F.col("intervals")).alias("mean_arrivals")))
+
+
 # --- previous counts and surges ---------------------------------------------
 
 def office_interval_pairs(rows: DataFrame, zones: Sequence[NamedZone],

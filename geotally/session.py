@@ -45,25 +45,9 @@ def build_session(master: str | None = None, app_name: str = "geotally",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", UTC)
-    _bound_listing_tasks(spark)
     return spark
 
 
-def _bound_listing_tasks(spark: SparkSession) -> None:
-    """Give file listing one task per core rather than one per path.
-
-    A file stream lists each micro-batch's new files as explicit paths; above
-    a few dozen paths Spark lists them with a job of up to 10,000 tasks, one
-    per path, so thousands of small landing files cost thousands of tasks per
-    trigger. One task per core still lists in parallel across the cluster.
-    A value the user configured is kept.
-    """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.sparkContext.getConf().contains(key):
-        return
-    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

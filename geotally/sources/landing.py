@@ -72,7 +72,7 @@ def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
     reader = reader.option("wholetext", True)
     files = reader.load(root).select(
         _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("value"))
+        F.regexp_replace("value", r"\r?\n\z", "").alias("value"))
     return files.select(
         "file_name",
         F.posexplode(F.split("value", r"\r?\n", -1)).alias("pos", "line"),

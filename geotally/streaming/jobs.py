@@ -18,8 +18,7 @@ Every ``start_*`` function returns a started ``StreamingQuery``;
 
 from __future__ import annotations
 
-import os
-from typing import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,6 +231,12 @@ def run_job(query: StreamingQuery, run_seconds: float | None = 600) -> Streaming
     return sinks.run_for(query, run_seconds)
 
 
+def run(start: Callable[..., StreamingQuery], *args, run_seconds: float | None = 600, **options) -> StreamingQuery:
+    """Start a job of this module with its own arguments (input path, outputs, checkpoint,
+    trigger), run it for ``run_seconds`` (None: until it ends by itself) and stop it cleanly."""
+    return run_job(start(*args, **options), run_seconds)
+
+
 # --- the typed archive as a stream ------------------------------------------
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str = "trips",
@@ -243,7 +248,8 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str = "trips",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(tables_dir, table)
-    if os.path.isdir(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
         return reader.parquet(path)
     # A single-file table: stream its folder, taking only that file.
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)

@@ -13,7 +13,6 @@ distributed DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+EVERY_ROW = 2 ** 31 - 1  # the largest number of rows that the console sink takes
 CSV_OPTIONS = {"header": "false", "timeZone": "UTC"}
 
 
@@ -35,41 +35,6 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-# Settings a streaming query is started with. Window-count state holds a few
-# keys per window whatever the input volume (partial counts are combined before
-# the shuffle), so a small fixed number of state partitions serves any scale;
-# the explicit file list of each micro-batch is statted by the driver instead
-# of launching a listing job per trigger.
-STREAM_CONF = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-}
-
-
-@contextmanager
-def session_conf(spark: SparkSession, conf: dict[str, str]):
-    """Temporarily set session options; a query started inside keeps them
-    (it runs on a clone of the session taken at start)."""
-    old = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def start(writer_fn: Callable[[], StreamingQuery], spark: SparkSession,
-          conf: dict[str, str] | None = None) -> StreamingQuery:
-    """Start a query under ``STREAM_CONF`` (plus ``conf``)."""
-    with session_conf(spark, {**STREAM_CONF, **(conf or {})}):
-        return writer_fn()
-
-
 def stream_writer(df: DataFrame, checkpoint: str, output_mode: str = "append",
                   trigger: str | None = None, query_name: str | None = None) -> DataStreamWriter:
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -94,7 +59,7 @@ def run_for(query: StreamingQuery, run_seconds: float | None) -> StreamingQuery:
 def to_files(writer: DataStreamWriter, fmt: str, path: str, **options) -> StreamingQuery:
     """File sink (csv, parquet, text...): files plus a commit log, so readers
     see exactly the committed files."""
-    return start(lambda: writer.format(fmt).options(**options).start(path), _session(writer))
+    return writer.format(fmt).options(**options).start(path)
 
 
 def to_csv(writer: DataStreamWriter, path: str) -> StreamingQuery:
@@ -113,22 +78,17 @@ def to_table(df: DataFrame, table: str, checkpoint: str, trigger: str | None,
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE {table} ({cols}) USING {fmt} OPTIONS (timeZone 'UTC'){where}")
     writer = stream_writer(df, checkpoint, output_mode, trigger)
-    return start(lambda: writer.format(fmt).toTable(table), spark)
+    return writer.format(fmt).toTable(table)
 
 
-def to_console(writer: DataStreamWriter, num_rows: int = 100_000) -> StreamingQuery:
-    """Print the result on each trigger, untruncated."""
-    return start(lambda: writer.format("console").option("truncate", "false")
-                 .option("numRows", num_rows).start(), _session(writer))
+def to_console(writer: DataStreamWriter, num_rows: int = EVERY_ROW) -> StreamingQuery:
+    """Print the result on each trigger, untruncated; all rows unless ``num_rows`` is given."""
+    return writer.format("console").option("truncate", "false").option("numRows", num_rows).start()
 
 
 def to_batches(writer: DataStreamWriter, callback: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Hand each micro-batch to ``callback(batch_df, batch_id)``."""
-    return start(lambda: writer.foreachBatch(callback).start(), _session(writer))
-
-
-def _session(writer: DataStreamWriter) -> SparkSession:
-    return writer._spark if hasattr(writer, "_spark") else SparkSession.getActiveSession()
+    return writer.foreachBatch(callback).start()
 
 
 # --- foreachBatch stores ----------------------------------------------------

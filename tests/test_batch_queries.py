@@ -23,6 +23,7 @@ QUERIES = {
     "zone_spike_alerts": archive.zone_spike_alerts,
     "zone_daily_arrivals": archive.zone_daily_arrivals,
     "zone_surge_summary": archive.zone_surge_summary,
+    "office_weekday_profile": archive.office_weekday_profile,
     "csv_prefix_scan": feed.csv_prefix_scan,
     "normalize_layouts": feed.normalized_trips,
     "dropoff_coordinates": feed.dropoff_coordinates,

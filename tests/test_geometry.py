@@ -121,3 +121,14 @@ def test_fallback_paths_give_the_same_pairs(spark):
     banded, _ = _join_ids(spark, rings, points, max_cells=1, cell=0.25)
     assert expected == shuffled == banded
     assert (0, "a") in expected and (4, "open") in expected
+
+
+def test_long_named_rings_are_tested_whole(spark):
+    import math
+    from pyspark.sql import functions as F
+    from geotally.operators.geofence import NamedZone
+    n = 12_000
+    ring = [(math.cos(2 * math.pi * i / n), math.sin(2 * math.pi * i / n)) for i in range(n)]
+    points = spark.createDataFrame([(0.0, 0.1), (0.99, 0.01), (0.8, 0.8), (None, 0.0)], "x double, y double")
+    inside = NamedZone("disc", None, ring).contains(F.col("x"), F.col("y"))
+    assert [r[0] for r in points.select(inside).collect()] == [True, True, False, False]

@@ -119,3 +119,27 @@ def test_alerts_are_emitted_once_after_the_interval_closes(spark):
     query.stop()
     log = [r["value"] for r in spark.read.text(f"{base}/log").collect()]
     assert log == ["The number of arrivals to The Box has doubled from 0 to 12 at 2015-12-01 08:20:00"]
+
+
+def test_streams_keep_the_users_partition_count_and_stop_in_time(spark, tmp_path):
+    from geotally.streaming import jobs
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("yellow,1,2015-12-01 00:01:00,2015-12-01 00:05:00\n")
+    query = jobs.run(jobs.start_hourly_trip_counts, spark, str(tmp_path / "in"), str(tmp_path / "out"),
+                     str(tmp_path / "chk"), trigger="1 second", run_seconds=8)
+    assert not query.isActive
+    assert len([p for p in (tmp_path / "chk" / "state" / "0").iterdir() if p.name.isdigit()]) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_folder_table_streams_from_a_uri(spark, sf001, tmp_path):
+    from geotally.plans import archive, archive_stream
+    spark.read.parquet(f"{sf001}/trips.parquet").repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
+    got = archive_stream.stream_archive_hourly_counts(spark, f"file://{tmp_path}").count()
+    assert got == archive_stream.stream_archive_hourly_counts(spark, str(tmp_path)).count() > 0
+
+
+def test_blank_lines_at_the_end_of_a_file_are_numbered(spark, tmp_path):
+    from geotally.sources.landing import read_landing_lines
+    (tmp_path / "a.csv").write_text("x,1\n\n\n")
+    for numbered in (True, False):
+        assert read_landing_lines(spark, str(tmp_path), numbered=numbered).count() == 3
