@@ -153,9 +153,12 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     null-zone rows after aggregating.
     """
     index = zone_index(zones, cell, max_cells)
+    in_band = F.col("cell_x") == BAND
     stats = index.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges"),
-                      F.count_if(F.col("cell_x") == BAND).alias("band")).first()
-    index_rows, has_band = stats["rows"], stats["band"] > 0
+                      F.min(F.when(in_band, F.col("min_y"))).alias("south"),
+                      F.max(F.when(in_band, F.col("max_y"))).alias("north"),
+                      F.max(F.when(in_band, F.col("max_x"))).alias("east")).first()
+    index_rows, has_band = stats["rows"], stats["south"] is not None
     index_edges = stats["edges"] or 0
     index = index.select(*[F.col(k).alias(f"_z_{k}") for k in keep if k != "zone"],
                          F.col("zone").alias("_z_zone"), F.col("edges").alias("_z_edges"),
@@ -173,7 +176,10 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     own_cell = F.coalesce(F.floor(px / cell), F.lit(0).cast("bigint"))
     keyed = keyed.withColumn("_p_cy", F.coalesce(F.floor(py / cell), F.lit(0).cast("bigint")))
     if has_band:
-        keyed = keyed.withColumn("_p_cx", F.explode(F.array(own_cell, F.lit(BAND).cast("bigint"))))
+        # Only points that a band-indexed zone may contain look it up as well.
+        near_band = (py > stats["south"]) & (py <= stats["north"]) & (px <= stats["east"])
+        both = F.array(own_cell, F.lit(BAND).cast("bigint"))
+        keyed = keyed.withColumn("_p_cx", F.explode(F.when(near_band, both).otherwise(F.array(own_cell))))
     else:
         keyed = keyed.withColumn("_p_cx", own_cell)
     exact = ((F.col("_p_cx") == F.col("_z_cx")) & (F.col("_p_cy") == F.col("_z_cy"))
@@ -184,15 +190,16 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     joined = keyed.join(index, exact, how)
     out = joined.select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
     if how == "left" and has_band:
-        # Each point is probed twice (own cell and band); keep one unmatched copy.
-        out = joined.where(F.col("_z_zone").isNotNull() | (F.col("_p_cx") == BAND)) \
+        # Points near a band-indexed zone are probed twice; keep one unmatched copy.
+        out = joined.where(F.col("_z_zone").isNotNull() | (F.col("_p_cx") != BAND)) \
                     .select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
     return out
 
 
 def zone_names(zones: DataFrame) -> Column:
-    """All zone names as an array, for outputs that list every zone."""
-    return F.array(*[F.lit(r["zone"]) for r in zones.select("zone").collect()])
+    """All zone names as an array, for outputs that list every zone. They are read
+    when the query runs, as one value."""
+    return zones.agg(F.collect_list("zone")).scalar()
 
 
 def zone_display(zones: DataFrame) -> DataFrame:

@@ -83,11 +83,14 @@ def late_lines_per_file(spark: SparkSession, timed: DataFrame, listing: DataFram
     ``listing`` holds (file_name, feed, arrived_at), one row per file. Lines
     are first reduced to (file, window end) counts, so a file holding a third
     of all lines costs one partial count per task; only those counts and the
-    one-row-per-file table are joined.
+    one-row-per-file table are joined. The counts are checkpointed, since both
+    the watermarks and the result need them: the lines are read once.
     """
+    scratch_root(spark)
     window_end = ((F.floor(F.unix_seconds("event_ts") / window_seconds) + 1) * window_seconds)
     per_window = (timed.groupBy("file_name", F.timestamp_seconds(window_end).alias("window_end"))
-                  .agg(F.count(F.lit(1)).alias("lines"), F.max("event_ts").alias("latest")))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.max("event_ts").alias("latest"))
+                  .checkpoint(eager=True))
     per_file = per_window.groupBy("file_name").agg(F.max("latest").alias("latest"))
     files = listing.select("file_name", "feed", "arrived_at").join(per_file, "file_name", "left")
     marked = exclusive_running_max(spark, files, ["arrived_at", "file_name"], "latest", "_seen")

@@ -64,6 +64,7 @@ CANONICAL_LAYOUT = [
 ]
 
 CANONICAL_COLUMNS = [name for name, *_ in CANONICAL_LAYOUT]
+DROPOFF_COLUMNS = ["taxi_type", "dropoff_ts", "dropoff_lon", "dropoff_lat"]
 LINE_KEY = ["file_name", "line_no"]
 
 
@@ -109,28 +110,31 @@ def _layout_value(fields: Column, tag: Column, typ: str, yellow_pos, green_pos)
     return parse_as(raw, typ)
 
 
-def canonical_columns(fields: Column, tag: Column) -> list[Column]:
+def canonical_columns(fields: Column, tag: Column, only: Sequence[str] = CANONICAL_COLUMNS) -> list[Column]:
     """Canonical trip columns of a split line; all but taxi_type are null
-    unless the tag is exactly yellow or green."""
+    unless the tag is exactly yellow or green. ``only`` limits parsing to
+    taxi_type and the named columns."""
     out = [tag.alias("taxi_type")]
     for name, typ, ypos, gpos in CANONICAL_LAYOUT[1:]:
-        out.append(_layout_value(fields, tag, typ, ypos, gpos).alias(name))
+        if name in only:
+            out.append(_layout_value(fields, tag, typ, ypos, gpos).alias(name))
     return out
 
 
-def normalize_layouts(lines: DataFrame) -> DataFrame:
-    """One canonical trip row per non-blank line, keyed by file_name, line_no."""
+def normalize_layouts(lines: DataFrame, only: Sequence[str] = CANONICAL_COLUMNS) -> DataFrame:
+    """One canonical trip row per non-blank line, keyed by file_name, line_no;
+    ``only`` limits parsing to taxi_type and the named columns."""
     split = lines.where(~is_blank("line")).select(*LINE_KEY, split_fields("line").alias("_f"))
     split = split.withColumn("_tag", tag_of(F.col("_f")))
-    return computed_once(split.select(*LINE_KEY, *canonical_columns(F.col("_f"), F.col("_tag"))))
+    return computed_once(split.select(*LINE_KEY, *canonical_columns(F.col("_f"), F.col("_tag"), only)))
 
 
 def dropoff_points(lines: DataFrame) -> DataFrame:
     """Drop-off time and point of each yellow or green line, from the fields its
     layout uses (10-11 for yellow, 8-9 for green)."""
-    return (normalize_layouts(lines)
+    return (normalize_layouts(lines, only=DROPOFF_COLUMNS)
             .where(F.col("taxi_type").isin(*KNOWN_TYPES))
-            .select(*LINE_KEY, "taxi_type", "dropoff_ts", "dropoff_lon", "dropoff_lat"))
+            .select(*LINE_KEY, *DROPOFF_COLUMNS))
 
 
 def prefix_dropoff_points(scanned: DataFrame) -> DataFrame:

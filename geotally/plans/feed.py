@@ -155,6 +155,6 @@ def archive_and_feed_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge alerts over archive and feed together, so intervals across the
     seam between them compare."""
     archive = read_trips(spark, tables_dir).select(*POINT_COLUMNS)
-    feed = normalize_layouts(_lines(spark, tables_dir)).select(*POINT_COLUMNS)
+    feed = normalize_layouts(_lines(spark, tables_dir), only=POINT_COLUMNS).select(*POINT_COLUMNS)
     rows = arrivals(archive.unionByName(feed))
     return office_alerts(rows, office_zones(spark, tables_dir))

@@ -132,3 +132,15 @@ def test_long_named_rings_are_tested_whole(spark):
     points = spark.createDataFrame([(0.0, 0.1), (0.99, 0.01), (0.8, 0.8), (None, 0.0)], "x double, y double")
     inside = NamedZone("disc", None, ring).contains(F.col("x"), F.col("y"))
     assert [r[0] for r in points.select(inside).collect()] == [True, True, False, False]
+
+
+def test_only_points_near_an_open_ring_are_looked_up_twice(spark):
+    """A ring with a null vertex is found by latitude; points north or east of it are probed once."""
+    square = [(0.0, 0.0), (0.0, 0.1), (0.1, 0.1), (0.1, 0.0), (0.0, 0.0)]
+    broken = [(5.0, 5.0), (5.0, 5.1), (None, None), (5.1, 5.1), (5.1, 5.0), (5.0, 5.0)]
+    points = _points(spark, [(0.05, 0.05), (0.05, 9.0), (9.0, 5.05), (5.05, 5.05)])
+    zones = _zones(spark, {"square": square, "broken": broken})
+    rows = join_zones(points, zones, x="x", y="y", how="left").collect()
+    unmatched = [(r["x"], r["y"]) for r in rows if r["zone"] is None]
+    assert len(unmatched) == len(set(unmatched)) and {(0.05, 9.0), (9.0, 5.05)} <= set(unmatched)
+    assert (0.05, 0.05, "square") in {(r["x"], r["y"], r["zone"]) for r in rows}

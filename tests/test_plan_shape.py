@@ -37,6 +37,12 @@ def test_office_counts_are_one_scan_without_join(spark, sf001):
     _no_python(plan)
 
 
+def test_line_queries_parse_no_money_fields(spark, sf001):
+    assert "decimal(10,2)" in _plan(feed.normalized_trips(spark, sf001))
+    for query in (feed.dropoff_coordinates, feed.merged_feeds, feed.line_quality, feed.archive_and_feed_spikes):
+        assert "decimal(10,2)" not in _plan(query(spark, sf001)), query.__name__
+
+
 def test_line_parsing_stays_in_the_jvm(spark, sf001):
     for df in (feed.normalized_trips(spark, sf001), feed.backfill_arrival_spikes(spark, sf001)):
         _no_python(_plan(df))
