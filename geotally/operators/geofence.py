@@ -196,6 +196,37 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     return out
 
 
+def with_zones_at(points: DataFrame, zones: DataFrame, name: str, x: str, y: str, cell: float = DEFAULT_CELL,
+                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Add the array ``name`` of all zones containing the point (``x``, ``y``), empty for none.
+
+    Every row comes out exactly once. The index holds one row per cell with the cell's
+    zones, so each lookup finds at most one row.
+    """
+    index = zone_index(zones, cell)
+    facts = ("zone", "edges", "min_y", "max_y", "max_x", "west")
+    cells = index.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*facts)).alias("held"))
+    size = index.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("edges")).first()
+    small = size["rows"] <= broadcast_limit and size["edges"] <= BROADCAST_EDGES * broadcast_limit // BROADCAST_LIMIT
+    px, py = F.col(x).cast("double"), F.col(y).cast("double")
+
+    def holds(z: Column) -> Column:
+        return ((py > z["min_y"]) & (py <= z["max_y"]) & (px <= z["max_x"]) & (z["west"].isNull() | (px >= z["west"]))
+                & edges_contain(px, py, z["edges"]))
+
+    out, found = points, []
+    for kind, rows in (("grid", cells.where(F.col("cell_x") != BAND)), ("band", cells.where(F.col("cell_x") == BAND))):
+        keys = [F.col("cell_y").alias(f"_{kind}_y"), F.col("cell_x").alias(f"_{kind}_x")]
+        rows = rows.select(*keys, F.col("held").alias(f"_{kind}"))
+        same = F.floor(py / cell) == F.col(f"_{kind}_y")
+        if kind == "grid":
+            same &= F.floor(px / cell) == F.col("_grid_x")
+        out = out.join(F.broadcast(rows) if small else rows, same, "left")
+        inside = F.transform(F.filter(f"_{kind}", holds), lambda z: z["zone"])
+        found.append(F.coalesce(inside, F.array().cast("array<string>")))
+    return out.select(*points.columns, F.concat(*found).alias(name))
+
+
 def zone_names(zones: DataFrame) -> Column:
     """All zone names as an array, for outputs that list every zone. They are read
     when the query runs, as one value."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geotally.operators.feeds import filter_taxi_types
 from geotally.operators.geofence import (OFFICE_ZONES, NamedZone, flag_name, inside_any, join_zones,
                                          matched_zone_names, named_zones, with_zone_flags,
-                                         zone_labels, zone_names)
+                                         with_zones_at, zone_labels, zone_names)
 from geotally.operators.layouts import KNOWN_TYPES
 from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
 from geotally.operators.windows import (DAY, HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
@@ -133,6 +133,21 @@ def zone_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_window(rows, "dropoff_ts", HOUR, by=["zone"], name="arrivals")
 
 
+def zone_arrival_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trips per drop-off zone and pickup zone: where each zone's arrivals come from.
+
+    A pickup outside every zone counts under a null pickup zone; a trip between
+    overlapping zones counts once for every pair of them.
+    """
+    zones = read_zones(spark, tables_dir)
+    trips = filter_taxi_types(_trips(spark, tables_dir).select(*POINT_COLUMNS, "pickup_lon", "pickup_lat"))
+    ended = join_zones(trips.where(F.col("dropoff_ts").isNotNull()), zones).withColumnRenamed("zone", "dropoff_zone")
+    both = (with_zones_at(ended, zones, "pickup_zones", "pickup_lon", "pickup_lat")
+            .select("dropoff_ts", "dropoff_zone", F.explode_outer("pickup_zones").alias("pickup_zone")))
+    return (count_by_window(both, "dropoff_ts", HOUR, by=["dropoff_zone", "pickup_zone"], name="trips")
+            .select("window_start", "window_end", "dropoff_zone", "pickup_zone", "trips"))
+
+
 def first_windows_of_office_counts(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` earliest windows of the office-building arrival table."""
     rows = arrivals(_trips(spark, tables_dir))

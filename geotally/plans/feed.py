@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
 from geotally.operators.geofence import inside_any
 from geotally.operators.lateness import delivery_gaps, late_lines_per_file
-from geotally.operators.layouts import (KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
+from geotally.operators.layouts import (CANONICAL_COLUMNS, KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
-from geotally.operators.validation import line_quality_counts, quarantine_lines
+from geotally.operators.spikes import audit_alerts
+from geotally.operators.validation import clean_trips, line_quality_counts, quarantine_lines
 from geotally.operators.windows import HOUR, count_by_window, count_matching_by_window
 from geotally.plans.archive import (POINT_COLUMNS, _office_window_counts, arrivals, office_alerts,
                                     office_zones)
@@ -99,6 +100,17 @@ def backfill_arrival_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return office_alerts(rows, office_zones(spark, tables_dir))
 
 
+def surge_alert_audit(spark: SparkSession, tables_dir: str, live: DataFrame, delay: str = "4 hours") -> DataFrame:
+    """Check the alerts that a stream raised (``live``) against a recount of every landing line.
+
+    Intervals that end after the stream's last watermark, the latest drop-off time less
+    ``delay``, are still open in the stream and left out.
+    """
+    closed = _line_points(spark, tables_dir).agg(F.max("dropoff_ts") - F.expr(f"interval {delay}")).scalar()
+    full = backfill_arrival_spikes(spark, tables_dir)
+    return audit_alerts(live, full.where(F.col("window_end") <= closed))
+
+
 # --- delivery lateness ------------------------------------------------------
 
 # Lateness buckets: (label, upper bound in seconds, exclusive) in ascending order.
@@ -158,3 +170,17 @@ def archive_and_feed_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = normalize_layouts(_lines(spark, tables_dir), only=POINT_COLUMNS).select(*POINT_COLUMNS)
     rows = arrivals(archive.unionByName(feed))
     return office_alerts(rows, office_zones(spark, tables_dir))
+
+
+def refresh_trip_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the valid landing lines into the trip archive and return the new archive.
+
+    Trips that agree in every column are one trip, however often they were delivered, so
+    loading a feed again adds nothing. The new archive is written to ``out_dir``, which must
+    not exist yet, and read back; the old one stays as it is.
+    """
+    out_dir = out_dir or new_run_dir(spark, "archive") + "/trips"
+    archive = read_trips(spark, tables_dir).select(*CANONICAL_COLUMNS)
+    loaded = clean_trips(_lines(spark, tables_dir)).select(*CANONICAL_COLUMNS)
+    archive.unionByName(loaded).distinct().write.mode("errorifexists").parquet(out_dir)
+    return spark.read.schema(archive.schema).parquet(out_dir)

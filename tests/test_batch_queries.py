@@ -24,6 +24,8 @@ QUERIES = {
     "zone_daily_arrivals": archive.zone_daily_arrivals,
     "zone_surge_summary": archive.zone_surge_summary,
     "office_weekday_profile": archive.office_weekday_profile,
+    "zone_arrival_origins": archive.zone_arrival_origins,
+    "trip_archive_refresh": feed.refresh_trip_archive,
     "csv_prefix_scan": feed.csv_prefix_scan,
     "normalize_layouts": feed.normalized_trips,
     "dropoff_coordinates": feed.dropoff_coordinates,
@@ -60,3 +62,11 @@ def test_counts_add_up(spark, sf001):
     assert total == trips.where("dropoff_ts is not null").count()
     by_type = archive.taxi_type_hourly_counts(spark, sf001).agg({"event_count": "sum"}).first()[0]
     assert by_type == total
+
+
+def test_loading_a_feed_again_adds_nothing(spark, odd, tmp_path):
+    first = feed.refresh_trip_archive(spark, odd, str(tmp_path / "trips.parquet"))
+    lines = spark.read.parquet(f"{odd}/trip_lines.parquet")
+    lines.write.parquet(str(tmp_path / "trip_lines.parquet"))
+    again = feed.refresh_trip_archive(spark, str(tmp_path), str(tmp_path / "again"))
+    assert again.count() == first.count() and again.exceptAll(first).isEmpty()

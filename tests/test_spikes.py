@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from geotally.operators.spikes import interval_pairs, spike_alerts
+from geotally.operators.spikes import audit_alerts, interval_pairs, spike_alerts
 
 
 def _arrivals(spark, counts):
@@ -87,3 +87,13 @@ def test_keyed_running_max_restarts_per_key(spark):
         if v is not None:
             best[key] = v if best.get(key) is None else max(best[key], v)
     assert got == want
+
+
+def test_audit_tells_apart_what_late_lines_did(spark):
+    t = lambda h: dt.datetime(2015, 12, 1, h, 0, tzinfo=dt.timezone.utc)
+    schema = "zone string, window_end timestamp, prev_count bigint, arrivals bigint"
+    live = spark.createDataFrame([("a", t(1), 0, 12), ("a", t(2), 3, 10), ("b", t(1), 5, 11)], schema)
+    full = spark.createDataFrame([("a", t(1), 0, 12), ("a", t(2), 3, 14), ("b", t(3), 1, 10)], schema)
+    got = {tuple(r)[:1] + tuple(r)[2:] for r in audit_alerts(live, full).collect()}
+    assert got == {("a", 0, 12, 0, 12, "confirmed"), ("a", 3, 10, 3, 14, "changed"),
+                   ("b", 5, 11, None, None, "false_alarm"), ("b", None, None, 1, 10, "missed")}
