@@ -1,15 +1,18 @@
-"""Near-duplicate vectors through a flat proximity graph built in overlapping shards.
+"""Near-duplicate vectors: all pairs of small labels, a flat proximity graph for large ones.
 
-1. Equal vectors of a label form one node. Every node joins the shards of its nearest
-   centres, which are nodes taken by hash.
-2. Each shard links its nodes to near ones by robust pruning: a candidate is skipped when a
-   neighbour already chosen is clearly closer to it. The lists of a node from all of its
-   shards are united.
+1. Equal vectors of a label form one node. The nodes of a label are compared pair by pair, in
+   blocks of bounded size, unless they are very many.
+2. Every node of a larger label joins the shards of its nearest centres, which are nodes taken
+   by hash. Each shard links its nodes to near ones by robust pruning: a candidate is skipped
+   when a neighbour already chosen is clearly closer to it. The lists of a node from all of
+   its shards are united.
 3. Each shard then searches for its own nodes, on the united lists and including neighbours
    from other shards: greedily from the shard's medoid, then outwards through every node
-   within range. Similarities are verified in double precision.
+   within range. Nodes connected by what is found are compared pair by pair like a small label,
+   so that each link counts for both of its nodes, whichever of them found it.
 4. The links of sampled nodes are counted by brute force. If too many are missing, the graph
-   is built again with more overlap.
+   is built again with more overlap and more candidates. Once that would cost more than
+   comparing all pairs, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -21,18 +24,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from geotally.llm.common import saved
+from geotally.llm.common import saved, small_side
 from geotally.llm.components import connected_components, local_roots
 
 SHARD = 4000        # nodes per centre, about
 MOST_CENTRES = 4096
-CANDIDATES = 32     # nearest nodes considered for links
+CANDIDATES = 32     # nearest nodes considered for links at first
 DEGREE = 14         # links kept per node and shard
 SLACK = 1.1         # how much closer a chosen neighbour must be to make a candidate redundant
 BEAM = 16           # nodes kept by the greedy search
 MARGIN = 0.06       # the search goes on through nodes this far outside the range
 AUDITED = 500       # nodes whose links are counted by brute force
 ROWS = 512          # queries handled at once
+BLOCK = 16 << 20    # bytes of vectors compared with each other at once
+PAIRS = 1 << 22     # links held before they are merged into components
 
 NODE_SQL = "id long, space long, unit binary"
 
@@ -79,30 +84,34 @@ def nearest_centres(centres: dict[int, np.ndarray], overlap: int):
     return assign
 
 
-def pruned_links(rows: pa.Table) -> pa.Table:
+def pruned_links(candidates: int):
     """The links of one shard's nodes, in both directions: ``id, near``."""
-    ids, x = rows["id"].to_numpy(), units(rows["unit"].to_pylist())
-    number = min(CANDIDATES, len(ids) - 1)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for first in range(0, len(ids) if number > 0 else 0, ROWS):
-        own = np.arange(first, min(first + ROWS, len(ids)))
-        similar = x[own] @ x.T
-        similar[np.arange(len(own)), own] = -2
-        near = np.argpartition(-similar, number - 1, axis=1)[:, :number]
-        near = np.take_along_axis(near, np.argsort(-np.take_along_axis(similar, near, 1), axis=1), 1)
-        far = 1 - np.take_along_axis(similar, near, 1)
-        open_, chosen = np.ones(near.shape, bool), np.zeros(near.shape, bool)
-        for k in range(number):
-            take = open_[:, k] & (chosen.sum(axis=1) < DEGREE)
-            chosen[:, k] = take
-            between = 1 - np.einsum("rd,rkd->rk", x[near[:, k]], x[near])
-            open_ &= ~(take[:, None] & (SLACK * between <= far))
-        row, k = np.nonzero(chosen)
-        pairs.append(np.column_stack([own[row], near[row, k]]))
-    links = np.concatenate(pairs)
-    links = np.unique(np.concatenate([links, links[:, ::-1]]), axis=0)
-    starts = np.searchsorted(links[:, 0], np.arange(len(ids) + 1)).astype(np.int32)
-    return pa.table({"id": ids, "near": pa.ListArray.from_arrays(starts, ids[links[:, 1]])})
+
+    def link(rows: pa.Table) -> pa.Table:
+        ids, x = rows["id"].to_numpy(), units(rows["unit"].to_pylist())
+        number = min(candidates, len(ids) - 1)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for first in range(0, len(ids) if number > 0 else 0, ROWS):
+            own = np.arange(first, min(first + ROWS, len(ids)))
+            similar = x[own] @ x.T
+            similar[np.arange(len(own)), own] = -2
+            near = np.argpartition(-similar, number - 1, axis=1)[:, :number]
+            near = np.take_along_axis(near, np.argsort(-np.take_along_axis(similar, near, 1), axis=1), 1)
+            far = 1 - np.take_along_axis(similar, near, 1)
+            open_, chosen = np.ones(near.shape, bool), np.zeros(near.shape, bool)
+            for k in range(number):
+                take = open_[:, k] & (chosen.sum(axis=1) < DEGREE)
+                chosen[:, k] = take
+                between = 1 - np.einsum("rd,rkd->rk", x[near[:, k]], x[near])
+                open_ &= ~(take[:, None] & (SLACK * between <= far))
+            row, k = np.nonzero(chosen)
+            pairs.append(np.column_stack([own[row], near[row, k]]))
+        links = np.concatenate(pairs)
+        links = np.unique(np.concatenate([links, links[:, ::-1]]), axis=0)
+        starts = np.searchsorted(links[:, 0], np.arange(len(ids) + 1)).astype(np.int32)
+        return pa.table({"id": ids, "near": pa.ListArray.from_arrays(starts, ids[links[:, 1]])})
+
+    return link
 
 
 def expanded(queries: np.ndarray, nodes: np.ndarray, starts: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,8 +175,10 @@ def search(x: np.ndarray, asked: np.ndarray, starts: np.ndarray, links: np.ndarr
 
 
 def searched(similarity: float):
+    """Nodes that the search of one shard connects: ``id, root``."""
+
     def find(rows: pa.Table) -> pa.Table:
-        ids, x, weight = rows["id"].to_numpy(), units(rows["unit"].to_pylist()), rows["copies"].to_numpy()
+        ids, x = rows["id"].to_numpy(), units(rows["unit"].to_pylist())
         near = rows["near"].combine_chunks()
         number = near.value_lengths().to_numpy()
         order = np.argsort(ids)
@@ -179,15 +190,62 @@ def searched(similarity: float):
         asked = np.flatnonzero(rows["home"].to_numpy())
         found = [search(x, asked[i:i + ROWS], starts, links, similarity) for i in range(0, len(asked), ROWS)]
         a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
-        total = np.bincount(a, weights=weight[b], minlength=len(ids)).astype(np.int64)
-        rank = np.argsort(order)  # components are named by their smallest identifier
-        root = ids[order[local_roots(len(ids), rank[a], rank[b])[rank]]]
-        said = np.unique(np.concatenate([a, b]))
-        return pa.table({"id": ids[said], "links": total[said], "root": root[said]})
+        root = local_roots(len(ids), a, b)
+        other = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"id": ids[other], "root": ids[root[other]]})
 
     return find
 
 
+def verified_links(similarity: float):
+    """All links within one block, or between two blocks of one group: ``id, links, root``."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pa.array(np.lexsort((rows["id"].to_numpy(), rows["block"].to_numpy()))))
+        ids, block, weight = (rows[c].to_numpy() for c in ("id", "block", "copies"))
+        x = units(rows["unit"].to_pylist())
+        rough = x.astype(np.float32)
+        unsure = (x.shape[1] + 4) * 2.0 ** -23  # bounds the rounding error of single precision
+        second = int(np.searchsorted(block, block[0], "right"))
+        two = second < len(ids)  # pairs within a block are another task's
+        links, root, held, waiting = np.zeros(len(ids)), np.arange(len(ids)), [], 0
+        for first in range(0, second, ROWS // 4):
+            start = second if two else first
+            similar = rough[first:min(first + ROWS // 4, second)] @ rough[start:].T
+            a, b = np.nonzero(similar >= similarity - unsure)
+            close = similar[a, b] <= similarity + unsure
+            a, b = a + first, b + start
+            good = a < b
+            check = np.flatnonzero(good & close)
+            for i in range(0, len(check), 1 << 16):
+                part = check[i:i + (1 << 16)]
+                good[part] = np.einsum("nd,nd->n", x[a[part]], x[b[part]]) >= similarity
+            a, b = a[good], b[good]
+            links += np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
+            held.append((a, b))
+            waiting += len(a)
+            if waiting > PAIRS or first + ROWS // 4 >= second:
+                held.append((np.arange(len(ids)), root))
+                root = local_roots(len(ids), *(np.concatenate([h[k] for h in held]) for k in (0, 1)))
+                held, waiting = [], 0
+        said = np.flatnonzero(links)
+        return pa.table({"id": ids[said], "links": links[said].astype(np.int64), "root": ids[root[said]]})
+
+    return verify
+
+
+def compared(nodes: DataFrame, similarity: float) -> DataFrame:
+    """All links between nodes of equal ``space``, ``part`` and length: ``id, links, root``."""
+    keys = ["space", "width", "part"]
+    nodes = nodes.withColumn("width", F.length("unit"))
+    number = saved(nodes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+                   .select(*keys, F.ceil(F.col("n") * F.col("width") / BLOCK).cast("int").alias("blocks")), "sizes")
+    placed = nodes.join(small_side(number), keys).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        *keys, F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "block", "copies", "unit")
+    return saved(paired.groupBy(*keys, "x", "y").applyInArrow(verified_links(similarity), "id long, links long, root long"), "verified")
+
+
 def brute_force_links(nodes: DataFrame, sample: list, similarity: float) -> dict[int, int]:
     """The true number of links of sampled nodes, from one pass over all nodes."""
     groups = {}
@@ -209,8 +267,38 @@ def brute_force_links(nodes: DataFrame, sample: list, similarity: float) -> dict
     return {r.id: r.links for r in found.collect()}
 
 
+def linked_by_graph(nodes: DataFrame, similarity: float, overlap: int, least_recall: float) -> DataFrame:
+    """Links between nodes of large labels, found through the graph: ``id, links, root``."""
+    by_hash = nodes.withColumn("place", F.xxhash64(F.lit("centre"), "id")).orderBy("place")
+    centres: dict[int, list[bytes]] = {}
+    for row in by_hash.limit(min(MOST_CENTRES, math.ceil(nodes.count() / SHARD))).select("unit").collect():
+        centres.setdefault(len(row.unit), []).append(bytes(row.unit))
+    matrices = {width: units(rows) for width, rows in centres.items()}
+    sample = by_hash.limit(AUDITED).collect()
+    truth = brute_force_links(nodes, sample, similarity)
+    candidates = CANDIDATES
+    while overlap ** 2 < max(len(c) for c in centres.values()):  # else all pairs cost less than the graph
+        placed = saved(nodes.select("id", "space", "unit").mapInArrow(nearest_centres(matrices, overlap), f"{NODE_SQL}, shard int, home boolean"), "shards")
+        width = F.length("unit").alias("width")
+        lists = placed.groupBy("space", "shard", width).applyInArrow(pruned_links(candidates), "id long, near array<long>")
+        graph = saved(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
+        members = placed.select("space", "shard", width, "id", "home")
+        beyond = members.where("home").join(graph, "id").select("space", "shard", "width", F.explode("near").alias("id"), F.lit(False).alias("home"))
+        members = members.unionByName(beyond).groupBy("space", "shard", "width", "id").agg(F.max("home").alias("home"))
+        found = (members.join(nodes.select("id", "unit"), "id").join(graph, "id")
+                 .groupBy("space", "shard", "width").applyInArrow(searched(similarity), "id long, root long"))
+        parts = saved(connected_components(found), "parts")
+        parts = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
+        links = compared(nodes.join(parts, F.col("id") == F.col("node")).select("id", "space", "unit", "copies", F.col("component").alias("part")), similarity)
+        asked = {r.id: r.links for r in links.where(F.col("id").isin(list(truth))).groupBy("id").agg(F.sum("links").alias("links")).collect()}
+        if sum(min(asked.get(i, 0), n) for i, n in truth.items()) >= least_recall * sum(truth.values()):
+            return links
+        overlap, candidates = 2 * overlap, 2 * candidates
+    return compared(nodes.withColumn("part", F.lit(0)), similarity)
+
+
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
-                 similarity: float = 0.93, overlap: int = 3, least_recall: float = 0.97) -> DataFrame:
+                 similarity: float = 0.93, overlap: int = 3, least_recall: float = 0.97, all_pairs: int = 50_000) -> DataFrame:
     """Vectors of equal label linked by a cosine of at least ``similarity``.
 
     Null labels, null or empty vectors, zero vectors and vectors with null or non-finite
@@ -218,35 +306,21 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     identifier count as copies. Returns ``id, n_links, component_id, kept``, one row per vector:
     other vectors linked directly, the smallest identifier reachable by links, and whether it
     is the vector's own.
+
+    Links are complete in labels of at most ``all_pairs`` different vectors. In larger ones, at
+    least ``least_recall`` of the links of sampled vectors are found.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(label_column).alias("space"), F.col(vector_column).alias("values"),
                           F.col(label_column).isNotNull().alias("labelled"))
     every = saved(rows.where("labelled and id is not null").select("id", "space", "values").mapInArrow(normalised, NODE_SQL), "vectors")
     nodes = saved(every.groupBy("space", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
-    by_hash = nodes.withColumn("place", F.xxhash64(F.lit("centre"), "id")).orderBy("place")
-    centres: dict[int, list[bytes]] = {}
-    for row in by_hash.limit(min(MOST_CENTRES, math.ceil(nodes.count() / SHARD))).select("unit").collect():
-        centres.setdefault(len(row.unit), []).append(bytes(row.unit))
-    matrices = {width: units(rows_) for width, rows_ in centres.items()}
-    sample = by_hash.limit(AUDITED).collect()
-    truth = brute_force_links(nodes, sample, similarity)
-    most = max((len(c) for c in centres.values()), default=1)
-    while True:
-        placed = saved(nodes.select("id", "space", "unit").mapInArrow(nearest_centres(matrices, overlap), f"{NODE_SQL}, shard int, home boolean"), "shards")
-        width = F.length("unit").alias("width")
-        lists = placed.groupBy("space", "shard", width).applyInArrow(pruned_links, "id long, near array<long>")
-        graph = saved(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
-        members = placed.select("space", "shard", width, "id", "home")
-        beyond = members.where("home").join(graph, "id").select("space", "shard", "width", F.explode("near").alias("id"), F.lit(False).alias("home"))
-        members = members.unionByName(beyond).groupBy("space", "shard", "width", "id").agg(F.max("home").alias("home"))
-        found = saved(members.join(nodes.select("id", "unit", "copies"), "id").join(graph, "id")
-                      .groupBy("space", "shard", "width").applyInArrow(searched(similarity), "id long, links long, root long"), "found")
-        links = found.groupBy("id").agg(F.max("links").alias("links"))
-        asked = {r.id: r.links for r in links.where(F.col("id").isin([s.id for s in sample])).collect()} if sample else {}
-        expected = sum(truth.values())
-        if sum(min(asked.get(i, 0), n) for i, n in truth.items()) >= least_recall * expected or overlap >= most:
-            break
-        overlap *= 2
+    space = ["space", F.length("unit").alias("width")]
+    large = saved(nodes.groupBy(*space).agg(F.count("*").alias("n")).where(F.col("n") > all_pairs).select("space", "width"), "large")
+    same = (nodes["space"] == large["space"]) & (F.length(nodes["unit"]) == large["width"])
+    found = compared(nodes.join(F.broadcast(large), same, "left_anti").withColumn("part", F.lit(0)), similarity)
+    if large.head(1):
+        found = found.unionByName(linked_by_graph(nodes.join(F.broadcast(large), same, "left_semi"), similarity, overlap, least_recall))
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     final = connected_components(found.select("id", "root"))
     facts = (nodes.join(links, "id", "left").join(final, F.col("id") == F.col("node"), "left")
              .select("space", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))

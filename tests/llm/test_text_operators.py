@@ -90,6 +90,26 @@ def test_near_vectors_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in [*range(100, 106), 200])
 
 
+def near_families(families, size, width=32):
+    """Made-up families of nearly equal vectors, with a cosine of about 0.94 between families."""
+    rng = np.random.default_rng(1)
+    middle, *aside = np.linalg.qr(rng.normal(size=(width, families + 1)))[0].T
+    return np.concatenate([middle + 0.253 * a + rng.normal(size=(size, width)) * 0.0005 for a in aside])
+
+
+@pytest.mark.parametrize("all_pairs", [50_000, 0])
+def test_links_between_families_of_near_equal_vectors(spark, monkeypatch, all_pairs):
+    monkeypatch.setattr(near_vectors, "SHARD", 15)
+    values = near_families(3, 60)
+    units = values / np.linalg.norm(values, axis=1)[:, None]
+    linked = (units @ units.T >= 0.93).sum(axis=1) - 1
+    assert linked.min() > 60
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
+    got = by_id(near_vectors.near_vectors(table, all_pairs=all_pairs), "vec_id")
+    assert [got[i].n_links for i in range(len(values))] == linked.tolist()
+    assert {r.component_id for r in got.values()} == {0}
+
+
 def test_token_shards_round_trip(spark, docs, tokenizer):
     folder = common.fresh_path(spark, "shards")
     token_shards.write_token_shards(docs, folder, tokenizer)
