@@ -10,9 +10,10 @@
    from other shards: greedily from the shard's medoid, then outwards through every node
    within range. Nodes connected by what is found are compared pair by pair like a small label,
    so that each link counts for both of its nodes, whichever of them found it.
-4. The links of sampled nodes are counted by brute force. If too many are missing, the graph
-   is built again with more overlap and more candidates. Once that would cost more than
-   comparing all pairs, all pairs are compared.
+4. The links of sampled nodes are counted by brute force. The sample grows until it holds
+   enough links to judge by. If too many are missing, the graph is built again with more
+   overlap and more candidates. Once that would cost more than comparing all pairs, or if a
+   tenth of the nodes hold too few links, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ DEGREE = 14         # links kept per node and shard
 SLACK = 1.1         # how much closer a chosen neighbour must be to make a candidate redundant
 BEAM = 16           # nodes kept by the greedy search
 MARGIN = 0.06       # the search goes on through nodes this far outside the range
-AUDITED = 500       # nodes whose links are counted by brute force
+AUDITED = 500       # nodes whose links are counted by brute force at once
+EVIDENCE = 200      # linked nodes that a sample needs
 ROWS = 512          # queries handled at once
 BLOCK = 16 << 20    # bytes of vectors compared with each other at once
 PAIRS = 1 << 22     # links held before they are merged into components
@@ -267,6 +269,21 @@ def brute_force_links(nodes: DataFrame, sample: list, similarity: float) -> dict
     return {r.id: r.links for r in found.collect()}
 
 
+def audited_links(nodes: DataFrame, similarity: float) -> dict[int, int] | None:
+    """The true number of links of sampled nodes, or nothing if a tenth of all has too few.
+
+    The order of the sample is independent of the one that centres are taken in.
+    """
+    by_hash = nodes.withColumn("place", F.xxhash64(F.lit("audit"), "id")).orderBy("place", "id")
+    truth, drawn, number = {}, 0, nodes.count()
+    while sum(n > 0 for n in truth.values()) < EVIDENCE:
+        if drawn >= number / 10:
+            return None
+        truth |= brute_force_links(nodes, by_hash.offset(drawn).limit(AUDITED).collect(), similarity)
+        drawn += AUDITED
+    return truth
+
+
 def linked_by_graph(nodes: DataFrame, similarity: float, overlap: int, least_recall: float) -> DataFrame:
     """Links between nodes of large labels, found through the graph: ``id, links, root``."""
     by_hash = nodes.withColumn("place", F.xxhash64(F.lit("centre"), "id")).orderBy("place")
@@ -274,10 +291,8 @@ def linked_by_graph(nodes: DataFrame, similarity: float, overlap: int, least_rec
     for row in by_hash.limit(min(MOST_CENTRES, math.ceil(nodes.count() / SHARD))).select("unit").collect():
         centres.setdefault(len(row.unit), []).append(bytes(row.unit))
     matrices = {width: units(rows) for width, rows in centres.items()}
-    sample = by_hash.limit(AUDITED).collect()
-    truth = brute_force_links(nodes, sample, similarity)
-    candidates = CANDIDATES
-    while overlap ** 2 < max(len(c) for c in centres.values()):  # else all pairs cost less than the graph
+    truth, candidates = audited_links(nodes, similarity), CANDIDATES
+    while truth and overlap ** 2 < max(len(c) for c in centres.values()):  # else all pairs cost less than the graph
         placed = saved(nodes.select("id", "space", "unit").mapInArrow(nearest_centres(matrices, overlap), f"{NODE_SQL}, shard int, home boolean"), "shards")
         width = F.length("unit").alias("width")
         lists = placed.groupBy("space", "shard", width).applyInArrow(pruned_links(candidates), "id long, near array<long>")

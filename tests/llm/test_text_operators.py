@@ -100,6 +100,7 @@ def near_families(families, size, width=32):
 @pytest.mark.parametrize("all_pairs", [50_000, 0])
 def test_links_between_families_of_near_equal_vectors(spark, monkeypatch, all_pairs):
     monkeypatch.setattr(near_vectors, "SHARD", 15)
+    monkeypatch.setattr(near_vectors, "EVIDENCE", 50)
     values = near_families(3, 60)
     units = values / np.linalg.norm(values, axis=1)[:, None]
     linked = (units @ units.T >= 0.93).sum(axis=1) - 1
@@ -110,6 +111,22 @@ def test_links_between_families_of_near_equal_vectors(spark, monkeypatch, all_pa
     assert {r.component_id for r in got.values()} == {0}
 
 
+def test_recall_is_judged_by_enough_links_of_nodes_other_than_centres(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "AUDITED", 20)
+    monkeypatch.setattr(near_vectors, "EVIDENCE", 30)
+    values = np.random.default_rng(2).normal(size=(900, 32))
+    values[600:] = values[300:600] + 0.01  # made-up vectors, two thirds of them in pairs
+    units = values / np.linalg.norm(values, axis=1)[:, None]
+    rows = [(i, 0, u.tobytes(), 1) for i, u in enumerate(units)]
+    nodes = spark.createDataFrame(rows, "id long, space long, unit binary, copies long")
+    truth = near_vectors.audited_links(nodes, 0.93)
+    assert sum(n > 0 for n in truth.values()) >= 30 and len(truth) < 900
+    assert all(n == (i >= 300) for i, n in truth.items())
+    centres = nodes.orderBy(near_vectors.F.xxhash64(near_vectors.F.lit("centre"), "id")).limit(len(truth)).collect()
+    assert len({r.id for r in centres} & set(truth)) < len(truth) / 2
+    assert near_vectors.audited_links(nodes.where("id < 600"), 0.93) is None
+
+
 def test_token_shards_round_trip(spark, docs, tokenizer):
     folder = common.fresh_path(spark, "shards")
     token_shards.write_token_shards(docs, folder, tokenizer)
