@@ -9,6 +9,8 @@ Texts are joined when the Jaccard similarity of their shingle sets reaches a thr
    one, and so on. Small buckets are compared by brute force on sketches. A similar pair
    shares each choice with a probability of at least the threshold, so runs are repeated
    for a class until the chance that all of them parted a pair falls below the target.
+   No two choices use the same min-hash, so that runs are independent: when a sketch is used
+   up, the classes that need more runs get a new one.
 3. The candidate groups are verified on the exact shingle sets of their texts, in blocks of
    bounded size. This gives each class's links and the final groups.
 
@@ -37,30 +39,31 @@ BUCKET = 300      # sets compared by brute force at most
 LEVELS = 8        # choices in a path at most
 BLOCK = 800       # sets verified against each other at once
 RUNS = 8          # runs between two looks at the recall
-FACTORS = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+SKETCH_RUNS = SKETCH // LEVELS  # runs that a sketch has min-hashes for
 
 SETS = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("sketch", pa.binary())])
 SETS_SQL = "id long, n_shingles long, set_a long, set_b long, sketch binary"
 
 
-def sketched(size: int):
-    """Per text: the number of shingles, a 128-bit hash of their set and the sketch."""
+def sketched(size: int, number: int = 0):
+    """Per text: the number of shingles, a 128-bit hash of their set and its sketch of a number."""
+    factors = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64) + np.uint64(SKETCH * number)) | np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).to_pylist()
             for first, texts in text_groups(batch.column(1).to_pylist()):
                 hashes, at = shingle_sets(texts, size)
-                number = np.diff(at)
-                full = np.flatnonzero(number)
+                n_shingles = np.diff(at)
+                full = np.flatnonzero(n_shingles)
                 starts = at[:-1][full]
                 sums, least = np.zeros((2, len(texts)), np.uint64), np.zeros((len(texts), SKETCH), np.uint32)
                 if len(full):
                     sums[0, full] = np.add.reduceat(hashes, starts)
                     sums[1, full] = np.add.reduceat(mixed(hashes), starts)
-                    for k, factor in enumerate(FACTORS):
+                    for k, factor in enumerate(factors):
                         least[full, k] = np.minimum.reduceat(((hashes ^ (hashes >> np.uint64(k % 29 + 3))) * factor) >> np.uint64(32), starts)
-                yield table_of({"id": names[first:first + len(texts)], "n_shingles": number, "set_a": sums[0].view(np.int64),
+                yield table_of({"id": names[first:first + len(texts)], "n_shingles": n_shingles, "set_a": sums[0].view(np.int64),
                                 "set_b": sums[1].view(np.int64), "sketch": [row.tobytes() for row in least]}, SETS)
 
     return sketch
@@ -75,7 +78,7 @@ def chosen_paths(runs: range):
             for run in runs:
                 path, steps = np.full(len(sketch), run + 1, np.uint64), []
                 for level in range(LEVELS):
-                    path = mixed(path * np.uint64(3) + mixed(sketch[:, (run + 11 * level) % SKETCH] + np.uint64(level)))
+                    path = mixed(path * np.uint64(3) + mixed(sketch[:, run % SKETCH_RUNS * LEVELS + level] + np.uint64(level)))
                     steps.append(path.view(np.int64))
                 flat = np.column_stack(steps).ravel()
                 lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, LEVELS, dtype=np.int32), flat)
@@ -102,8 +105,9 @@ def linked_in_bucket(least_equal: int):
     return compare
 
 
-def candidate_edges(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+def candidate_edges(sets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float, recall: float) -> DataFrame:
     """Edges that connect every pair of similar sets with probability ``recall`` at least."""
+    same_set = ["id", "set_a", "set_b", "n_shingles"]
     spread = math.sqrt(similarity * (1 - similarity) / SKETCH)
     compare = linked_in_bucket(math.floor(SKETCH * (similarity - 4 * spread)))
     active, run, missed, found = sets.select("id", "sketch"), 0, None, None
@@ -139,7 +143,12 @@ def candidate_edges(sets: DataFrame, similarity: float, recall: float) -> DataFr
         missed = every if missed is None else missed.unionByName(every)
         missed = saved(missed.groupBy("id").agg(F.sum("log_miss").alias("log_miss")), "missed")
         still = missed.where(F.col("log_miss") > math.log(1 - recall)).select("id")
-        active = saved(active.join(still, "id"), "active")
+        if run % SKETCH_RUNS == 0:
+            still = saved(still, "still")
+            again = texts.join(small_side(still), "id").select("id", "text").mapInArrow(sketched(shingle_words, run // SKETCH_RUNS), SETS_SQL)
+            active = saved(again.join(sets.select(*same_set), same_set).select("id", "sketch").dropDuplicates(["id"]), "active")
+        else:
+            active = saved(active.join(still, "id"), "active")
         if not active.head(1):
             return found
 
@@ -208,7 +217,7 @@ def near_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str
     classes = saved(every.where("n_shingles > 0 and id is not null").groupBy(*same_set)
                     .agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "classes")
     sets = saved(every.where("n_shingles > 0").join(classes.select(F.col("class_id").alias("id")), "id").dropDuplicates(["id"]), "sets")
-    groups = saved(connected_components(candidate_edges(sets, similarity, recall)), "groups")
+    groups = saved(connected_components(candidate_edges(sets, texts, shingle_words, similarity, recall)), "groups")
     members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = members.join(classes, F.col("node") == F.col("class_id")).select("node", "component", "copies")
     number = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

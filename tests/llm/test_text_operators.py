@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -90,6 +91,30 @@ def test_near_vectors_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in [*range(100, 106), 200])
 
 
+def test_runs_share_no_choice():
+    sketches = np.random.default_rng(3).integers(0, 2**32, near_texts.SKETCH, np.uint32)[None].repeat(near_texts.SKETCH + 1, axis=0)
+    sketches[np.arange(near_texts.SKETCH), np.arange(near_texts.SKETCH)] ^= 1  # each row differs from the last in one place
+    batch = pa.RecordBatch.from_pydict({"id": range(len(sketches)), "sketch": [s.tobytes() for s in sketches]})
+    paths = np.array([b["path"].to_pylist() for b in near_texts.chosen_paths(range(16))([batch])])
+    parted = (paths != paths[:, -1:]).any(axis=2)
+    assert parted.sum(axis=0).max() == 1
+
+
+def test_near_texts_in_a_large_family(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "BUCKET", 3)
+    monkeypatch.setattr(near_texts, "RUNS", 16)
+    numbers = []
+    monkeypatch.setattr(near_texts, "sketched", lambda size, number=0, f=near_texts.sketched: numbers.append(number) or f(size, number))
+    rng = random.Random(4)  # made-up texts that share a passage
+    passage = rng.choices(WORDS, k=200)
+    texts = [" ".join(passage + rng.choices(WORDS, k=rng.randint(5, 60))) for _ in range(40)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    got = by_id(near_texts.near_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, own in enumerate(sets):
+        assert got[i].n_links == sum(len(own & s) >= 0.8 * len(own | s) for s in sets) - 1
+    assert max(numbers) > 0
+
+
 def near_families(families, size, width=32):
     """Made-up families of nearly equal vectors, with a cosine of about 0.94 between families."""
     rng = np.random.default_rng(1)
