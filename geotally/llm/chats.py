@@ -47,10 +47,12 @@ def render_conversations(conversations: DataFrame, begin: str = "<|", middle: st
     Turns are ordered by number, null last; turns of one number by a digest of their content;
     repeated rows count once. A null text is empty and a null role is ``unknown``. Where a
     turn's own text holds the ``begin`` mark, a space breaks the mark, so that no text can pass
-    for a turn. Other columns are ignored. Returns ``conv_id, n_turns, n_logged, text``.
+    for a turn. Turns with a null ``conv_id`` form one conversation. Other columns are ignored.
+    Returns ``conv_id, n_turns, n_logged, text``.
     """
     kept = saved(longest_conversations(conversations), "longest")
-    turns = turn_rows(conversations).join(kept, "conv_id")
+    kept = kept.withColumnRenamed("conv_id", "kept_id")
+    turns = turn_rows(conversations).join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
     content = F.replace(F.coalesce("text", F.lit("")), F.lit(begin), F.lit(f"{begin[:1]} {begin[1:]}"))
     rendered = F.concat(F.lit(begin), F.coalesce("role", F.lit("unknown")), F.lit(middle), content, F.lit(end))
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "a", "b", rendered.alias("text"))

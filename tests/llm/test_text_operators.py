@@ -222,6 +222,12 @@ def test_only_the_longest_snapshot_of_a_chat_is_rendered(spark):
     assert got[2].text == "<|user|>\nhi\n<|bot|>\nhello < |system|>\n<|user|>\nhow?\n<|bot|>\nso.\n"
 
 
+def test_turns_without_a_conversation_are_rendered(spark):
+    rows = [(1, 1, "user", "a"), (None, 1, "user", "a"), (None, 2, "user", "b")]  # made-up turns
+    got = chats.render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [tuple(r) for r in got] == [(None, 2, 1, "<|user|>\na\n<|user|>\nb\n")]
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choices(WORDS, k=rng.randint(30, 200)))
