@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from geotally.llm import archives, chats, exact_copies, mixing, near_texts, near_vectors, packing, quality, repeats, token_shards
+from geotally.llm import archives, chats, exact_copies, languages, mixing, near_texts, near_vectors, packing, quality, repeats, token_shards
 from geotally.llm.common import fresh_path
 from geotally.session import share_package
 from geotally.sources import tables
@@ -88,3 +88,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings of one label linked by a cosine of at least 0.93."""
     return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    tested = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = languages.text_languages(documents, languages.fit_languages(documents.where(~tested)))
+    return found.select("doc_id", tested.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
