@@ -88,8 +88,8 @@ def ring_contains(x: Column, y: Column, vertices: Sequence[Vertex]) -> Column:
     return F.coalesce(inside, F.lit(False))
 
 
-def ring_edges(ring: Column) -> Column:
-    """Crossable edges of a ring column ``array<struct<lon,lat>>``."""
+def ring_segments(ring: Column) -> Column:
+    """Edges of a ring column ``array<struct<lon,lat>>`` that have both ends; none for under three vertices."""
     n = F.size(ring)
 
     def edge(i: Column) -> Column:
@@ -99,10 +99,15 @@ def ring_edges(ring: Column) -> Column:
 
     all_edges = F.transform(F.sequence(F.lit(0), n - 1), edge)
     usable = F.filter(all_edges, lambda e: e["x1"].isNotNull() & e["y1"].isNotNull()
-                      & e["x2"].isNotNull() & e["y2"].isNotNull() & (e["y1"] != e["y2"]))
+                      & e["x2"].isNotNull() & e["y2"].isNotNull())
     return F.when(n >= 3, usable).otherwise(F.array().cast(EDGE_TYPE))
 
 
+def ring_edges(ring: Column) -> Column:
+    """Crossable edges of a ring column: those that aren't horizontal."""
+    return F.filter(ring_segments(ring), lambda e: e["y1"] != e["y2"])
+
+
 def ring_is_closed(ring: Column) -> Column:
     """Three or more vertices, none with a null coordinate."""
     return (F.size(ring) >= 3) & F.forall(ring, lambda v: v["lon"].isNotNull() & v["lat"].isNotNull())

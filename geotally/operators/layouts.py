@@ -89,15 +89,16 @@ POINT_FIELDS = ("tag", "dropoff_ts", "dropoff_lon_green", "dropoff_lat_green",
                 "dropoff_lon_yellow", "dropoff_lat_yellow")
 
 
-def prefix_scan(lines: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+def prefix_scan(lines: DataFrame, only: Sequence[str] | None = None, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """First twelve fields of every non-blank line, by the fixed positional
-    schema; ``only`` limits parsing to the named columns."""
+    schema; ``only`` limits parsing to the named columns, and ``keep`` names
+    the columns of ``lines`` that stay beside them."""
     fields = split_fields("line")
     cols = [parse_as(field_text(F.col("_f"), pos), typ).alias(name) for name, pos, typ in PREFIX_FIELDS
             if only is None or name in only]
     return computed_once(lines.where(~is_blank("line"))
-                         .select(*LINE_KEY, fields.alias("_f"))
-                         .select(*LINE_KEY, *cols))
+                         .select(*keep, fields.alias("_f"))
+                         .select(*keep, *cols))
 
 
 def _layout_value(fields: Column, tag: Column, typ: str, yellow_pos, green_pos) -> Column:

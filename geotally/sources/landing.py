@@ -79,6 +79,16 @@ def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def landing_arrivals(spark: SparkSession, root: str, path_glob: str = "*.csv") -> DataFrame:
+    """New files of the landing directory as a stream of ``feed, file_name, arrived_at``.
+
+    The feed is the first folder below ``root``. The files are listed, not read.
+    """
+    files = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", path_glob).load(root)
+    name = _relative_name(F.col("path"), root)
+    return files.select(F.substring_index(name, "/", 1).alias("feed"), name.alias("file_name"), F.col("modificationTime").alias("arrived_at"))
+
+
 def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType = PREFIX_SCHEMA,
                         stream: bool = False, max_files_per_trigger: int | None = None,
                         timestamp_format: str | None = None) -> DataFrame:

@@ -28,16 +28,18 @@ from geotally.operators.geofence import (NamedZone, inside_any, join_zones, matc
                                          zone_labels)
 from geotally.operators.layouts import (CANONICAL_COLUMNS, KNOWN_TYPES, LINE_KEY, POINT_FIELDS,
                                         prefix_dropoff_points, prefix_scan)
-from geotally.operators.spikes import INTERVAL, interval_pairs, spike_alerts
+from geotally.operators.lateness import silent_feeds
+from geotally.operators.spikes import EPISODE_GAP, INTERVAL, interval_pairs, spike_alerts, surge_episodes
 from geotally.operators.validation import OK, STATUSES, with_status
 from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
                                         count_matching_by_window, flat_window)
-from geotally.sources.landing import read_landing_lines
+from geotally.sources.landing import landing_arrivals, read_landing_lines
 from geotally.sources.tables import read_table, table_path
 from geotally.streaming import sinks
 
 HOURLY_DELAY = "1 hour"
 TRENDING_DELAY = "4 hours"
+SILENCE_SECONDS = 600
 
 
 def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -75,6 +77,17 @@ def hourly_line_counts(lines: DataFrame, delay: str | None = HOURLY_DELAY) -> Da
     return count_by_window(_watermarked(rows, delay), "dropoff_ts", HOUR)
 
 
+def unique_hourly_counts(lines: DataFrame, delay: str | None = HOURLY_DELAY) -> DataFrame:
+    """Different lines per drop-off hour, any tag: a line delivered again counts once.
+
+    The lines seen are kept as digests, each until its hour closes. A later copy is late anyway.
+    """
+    known = lines.withColumn("trip", F.unhex(F.sha2(F.col("line").cast("binary"), 256)))
+    rows = prefix_scan(known, only=["dropoff_ts"], keep=["trip"]).where(F.col("dropoff_ts").isNotNull())
+    trips = _watermarked(rows, delay).select("trip", F.window("dropoff_ts", HOUR).alias("window")).dropDuplicates(["trip", "window"])
+    return trips.groupBy("window").agg(F.count(F.lit(1)).alias("event_count")).select(*flat_window(), "event_count")
+
+
 def office_hourly_counts(lines: DataFrame, zones: Sequence[NamedZone],
                          delay: str | None = None) -> DataFrame:
     """Per hour, arrivals inside any of the named zones (each line once)."""
@@ -119,6 +132,19 @@ def zone_alerts(lines: DataFrame, zones: DataFrame, delay: str | None = TRENDING
     return spike_alerts(pairs, F.coalesce(F.col("label"), F.col("zone")))
 
 
+def zone_surge_episodes(lines: DataFrame, zones: DataFrame, delay: str | None = TRENDING_DELAY,
+                        gap: str = EPISODE_GAP, interval: str = INTERVAL) -> DataFrame:
+    """Surges at every zone of the zone table, one row each once it is over."""
+    tagged = join_zones(_watermarked(arrival_lines(lines), delay), zones, how="left")
+    pairs = interval_pairs(tagged, "dropoff_ts", "zone", interval, event_time="alert_time")
+    return surge_episodes(pairs, "alert_time", gap, interval)
+
+
+def silent_feed_alerts(arrivals: DataFrame, limit_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Feeds that delivered no file for ``limit_seconds``, told while they are still silent."""
+    return silent_feeds(arrivals.withWatermark("arrived_at", "0 seconds"), limit_seconds)
+
+
 def zone_tagged_lines(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Yellow and green lines, one row per zone containing the drop-off point."""
     points = prefix_dropoff_points(prefix_scan(lines, only=POINT_FIELDS)).where(F.col("taxi_type").isin(*KNOWN_TYPES))
@@ -211,6 +237,18 @@ def start_alert_log(spark: SparkSession, landing: str, zones: Sequence[NamedZone
     return sinks.to_files(writer, "text", log)
 
 
+def start_silent_feed_alerts(spark: SparkSession, landing: str, output: str, checkpoint: str, trigger: str | None = "10 seconds",
+                             limit_seconds: int = SILENCE_SECONDS) -> StreamingQuery:
+    """Alerts for silent feeds of a live landing directory, appended to Parquet.
+
+    A tick a second joins the arrivals as a clock, so alerts also come while every feed is silent.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    clock = ticks.select(F.lit(None).cast("string").alias("feed"), F.col("timestamp").alias("arrived_at"))
+    arrivals = landing_arrivals(spark, landing).select("feed", "arrived_at").unionByName(clock)
+    return start_to_parquet(silent_feed_alerts(arrivals, limit_seconds), output, checkpoint, trigger)
+
+
 def start_ingest(spark: SparkSession, landing: str, trips: str, quarantine: str, checkpoint: str,
                  trigger: str | None = "10 seconds",
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
