@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.operators.layouts import GREEN, KNOWN_TYPES, LINE_KEY, YELLOW, dropoff_points
+from geotally.operators.sizes import BROADCAST_BYTES, broadcast_if_small
 
 # Which tags each feed may carry; anything else in a feed (a stray line of the
 # other layout, a header, junk) is lost when the feeds are merged.
 FEED_TAGS = {"yellow": (YELLOW,), "green": (GREEN,), "mixed": (YELLOW, GREEN)}
 
-FEED_BROADCAST_LIMIT = 5_000_000  # listing rows; tens of bytes each
-
 
 def filter_taxi_types(df: DataFrame, types: Iterable[str] = KNOWN_TYPES,
                       column: str = "taxi_type") -> DataFrame:
@@ -42,7 +41,7 @@ def merge_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def union_feeds(lines: DataFrame, feed_files: DataFrame,
-                broadcast_limit: int = FEED_BROADCAST_LIMIT) -> DataFrame:
+                broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Lines of all feeds as one trip stream, keeping only tags their feed may
     carry: feed, file_name, line_no, taxi_type, dropoff_ts, dropoff_lon,
     dropoff_lat.
@@ -51,9 +50,7 @@ def union_feeds(lines: DataFrame, feed_files: DataFrame,
     row per file, far fewer than lines; it is broadcast when its checked size
     allows, so the lines are never shuffled, and joined by key otherwise.
     """
-    listing = feed_files.select("file_name", "feed")
-    if listing.count() <= broadcast_limit:
-        listing = F.broadcast(listing)
+    listing = broadcast_if_small(feed_files.select("file_name", "feed"), broadcast_limit)
     points = dropoff_points(lines)
     return (points.join(listing, "file_name", "inner")
             .where(tag_fits_feed())

@@ -10,17 +10,19 @@ Two strategies, one rule (``geotally.functions.geometry``):
 * **Zone table -> join.** For all zones of a table, each zone is indexed on a
   grid of ``cell`` degrees: a zone emits one index row per grid cell its
   bounding box touches, a point looks up its own cell, and the ray-casting
-  test runs only on the candidates. The index is broadcast when its row count
-  and total edge count are under their limits (checked, not assumed), so the large side is
-  never shuffled and a hot drop-off spot costs nothing extra; above the limit
-  it becomes a shuffled equi-join whose skewed partitions AQE splits.
+  test runs only on the candidates. The index is broadcast when its measured bytes
+  are under the limit, so the large side is never shuffled and a hot drop-off
+  spot costs nothing extra; above the limit it becomes a shuffled equi-join
+  whose skewed partitions AQE splits.
 
   The bounding-box pre-test is exact: a crossing needs the point's y inside an
   edge's y-range and x not east of the edge, and for a closed ring a point
   west of every edge sees crossings in pairs. Rings with a null vertex are not
   closed (their broken edges are skipped), so they - and rings too wide for a
   reasonable number of cells - are indexed by latitude band only, with no
-  western bound. Both kinds share one broadcast hash join.
+  western bound. Both kinds share one broadcast hash join. Few latitude
+  bands hold many points, so a shuffled join deals the points of a band to
+  ``SALTS`` keys and repeats the band's zones for each.
 """
 
 from __future__ import annotations
@@ -34,16 +36,16 @@ from pyspark.sql import functions as F
 from geotally.functions.geometry import (EDGE_TYPE, WEST_MARGIN, Vertex, edges_contain, edges_extent,
                                          literal_edges,
                                          ring_contains, ring_edges, ring_is_closed, vertices_of)
+from geotally.operators.sizes import BROADCAST_BYTES, table_bytes
 
 # The two office buildings whose arrivals are counted and watched for surges.
 OFFICE_ZONES = ("meridian_tower", "quayside_center")
 
 DEFAULT_CELL = 0.01            # degrees; city zones touch one to four cells
 MAX_CELLS_PER_ZONE = 4096      # wider zones are indexed by latitude band
-BROADCAST_LIMIT = 2_000_000    # index rows
-BROADCAST_EDGES = 4_000_000    # edges summed over index rows; 32 bytes each
 COMPILED_VERTICES = 1_000      # longer rings are tested as an array instead of an expression per edge
 BAND = -(2 ** 62)              # x-cell key shared by all band-indexed zones
+SALTS = 64                     # parts of the points near such zones when both sides are shuffled
 
 
 class NamedZone:
@@ -141,7 +143,7 @@ def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL,
 
 def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: str = "dropoff_lat",
                keep: Sequence[str] = ("zone",), cell: float = DEFAULT_CELL,
-               broadcast_limit: int = BROADCAST_LIMIT, how: str = "inner",
+               broadcast_limit: int = BROADCAST_BYTES, how: str = "inner",
                max_cells: int = MAX_CELLS_PER_ZONE) -> DataFrame:
     """Every (point row, zone containing it) pair: the point's columns plus ``keep``.
 
@@ -152,20 +154,22 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     no filter inferred from the join slips below their watermark, and drop the
     null-zone rows after aggregating.
     """
-    index = zone_index(zones, cell, max_cells)
+    index = zone_index(zones, cell, max_cells).drop("min_x", *({"label"} - set(keep)))
     in_band = F.col("cell_x") == BAND
-    stats = index.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("edges")).alias("edges"),
+    stats = index.agg(table_bytes(index).alias("bytes"),
                       F.min(F.when(in_band, F.col("min_y"))).alias("south"),
                       F.max(F.when(in_band, F.col("max_y"))).alias("north"),
                       F.max(F.when(in_band, F.col("max_x"))).alias("east")).first()
-    index_rows, has_band = stats["rows"], stats["south"] is not None
-    index_edges = stats["edges"] or 0
+    small, has_band = stats["bytes"] <= broadcast_limit, stats["south"] is not None
+    salts = 1 if small else SALTS
+    if has_band and not small:
+        index = index.withColumn("cell_x", F.explode(F.when(in_band, F.sequence(F.lit(BAND), F.lit(BAND + salts - 1))).otherwise(F.array("cell_x"))))
     index = index.select(*[F.col(k).alias(f"_z_{k}") for k in keep if k != "zone"],
                          F.col("zone").alias("_z_zone"), F.col("edges").alias("_z_edges"),
                          F.col("min_y").alias("_z_min_y"), F.col("max_y").alias("_z_max_y"),
                          F.col("max_x").alias("_z_max_x"), F.col("west").alias("_z_west"),
                          F.col("cell_x").alias("_z_cx"), F.col("cell_y").alias("_z_cy"))
-    if index_rows <= broadcast_limit and index_edges <= BROADCAST_EDGES * broadcast_limit // BROADCAST_LIMIT:
+    if small:
         index = F.broadcast(index)
 
     # Null coordinates become NaN so the keys are never null (NaN matches no zone).
@@ -178,7 +182,7 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     if has_band:
         # Only points that a band-indexed zone may contain look it up as well.
         near_band = (py > stats["south"]) & (py <= stats["north"]) & (px <= stats["east"])
-        both = F.array(own_cell, F.lit(BAND).cast("bigint"))
+        both = F.array(own_cell, F.lit(BAND) + F.pmod(F.xxhash64(*points.columns), F.lit(salts)))
         keyed = keyed.withColumn("_p_cx", F.explode(F.when(near_band, both).otherwise(F.array(own_cell))))
     else:
         keyed = keyed.withColumn("_p_cx", own_cell)
@@ -191,13 +195,13 @@ def join_zones(points: DataFrame, zones: DataFrame, x: str = "dropoff_lon", y: s
     out = joined.select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
     if how == "left" and has_band:
         # Points near a band-indexed zone are probed twice; keep one unmatched copy.
-        out = joined.where(F.col("_z_zone").isNotNull() | (F.col("_p_cx") != BAND)) \
+        out = joined.where(F.col("_z_zone").isNotNull() | (F.col("_p_cx") >= BAND + salts)) \
                     .select(*points.columns, *[F.col(f"_z_{k}").alias(k) for k in keep])
     return out
 
 
 def with_zones_at(points: DataFrame, zones: DataFrame, name: str, x: str, y: str, cell: float = DEFAULT_CELL,
-                  broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+                  broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Add the array ``name`` of all zones containing the point (``x``, ``y``), empty for none.
 
     Every row comes out exactly once. The index holds one row per cell with the cell's
@@ -206,8 +210,7 @@ def with_zones_at(points: DataFrame, zones: DataFrame, name: str, x: str, y: str
     index = zone_index(zones, cell)
     facts = ("zone", "edges", "min_y", "max_y", "max_x", "west")
     cells = index.groupBy("cell_x", "cell_y").agg(F.collect_list(F.struct(*facts)).alias("held"))
-    size = index.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("edges")).first()
-    small = size["rows"] <= broadcast_limit and size["edges"] <= BROADCAST_EDGES * broadcast_limit // BROADCAST_LIMIT
+    small = index.agg(table_bytes(index)).first()[0] <= broadcast_limit
     px, py = F.col(x).cast("double"), F.col(y).cast("double")
 
     def holds(z: Column) -> Column:

@@ -72,17 +72,17 @@ def windows_with_zeros(counted: DataFrame, names: Column, key: str = "zone",
 
     ``counted`` holds (window_start, window_end, key, value) rows; a null key
     marks a window that saw rows but none for any name. Rows are gathered per
-    window into a small map (at most one entry per name, so bounded by the
-    dimension, not by the data) and expanded over ``names``, an array column -
-    one pipeline, no join back to the counts.
+    window (at most one per name, so bounded by the dimension, not by the data),
+    the names missing from ``names``, an array column, are added with 0, and all
+    are spread out again - one pipeline, no join back to the counts, and work
+    that grows with the number of names.
     """
-    entries = F.filter(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))),
+    entries = F.filter(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).cast("bigint").alias("v"))),
                        lambda e: e["k"].isNotNull())
-    per_window = counted.groupBy("window_start", "window_end").agg(F.map_from_entries(entries).alias("_m"))
-    grid = per_window.select("window_start", "window_end", "_m",
-                             F.explode(names).alias(key))
-    return grid.select("window_start", "window_end", key,
-                       F.coalesce(F.col("_m")[F.col(key)], F.lit(0)).cast("bigint").alias(value))
+    per_window = counted.groupBy("window_start", "window_end").agg(entries.alias("_e")).withColumn("_names", names)
+    absent = F.transform(F.array_except("_names", F.col("_e.k")), lambda k: F.struct(k.alias("k"), F.lit(0).cast("bigint").alias("v")))
+    grid = per_window.select("window_start", "window_end", F.explode(F.concat("_e", absent)).alias("_e"))
+    return grid.select("window_start", "window_end", F.col("_e.k").alias(key), F.col("_e.v").alias(value))
 
 
 def first_windows(df: DataFrame, n: int = 100, order: str = "window_start") -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators.feeds import FEED_BROADCAST_LIMIT, union_feeds
+from geotally.operators.feeds import union_feeds
 from geotally.operators.geofence import inside_any
 from geotally.operators.lateness import delivery_gaps, late_lines_per_file
 from geotally.operators.layouts import (CANONICAL_COLUMNS, KNOWN_TYPES, POINT_FIELDS, dropoff_points, normalize_layouts,
                                         prefix_dropoff_points, prefix_scan)
+from geotally.operators.sizes import broadcast_if_small
 from geotally.operators.spikes import audit_alerts
 from geotally.operators.validation import clean_trips, line_quality_counts, quarantine_lines
 from geotally.operators.windows import HOUR, count_by_window, count_matching_by_window
@@ -123,9 +124,7 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     that long after the drop-off (file arrival minus drop-off time). The
     profile tells how large a watermark delay must be to keep a share of rows.
     """
-    listing = read_feed_files(spark, tables_dir).select("file_name", "feed", "arrived_at")
-    if listing.count() <= FEED_BROADCAST_LIMIT:
-        listing = F.broadcast(listing)
+    listing = broadcast_if_small(read_feed_files(spark, tables_dir).select("file_name", "feed", "arrived_at"))
     timed = (prefix_scan(_lines(spark, tables_dir), only=["dropoff_ts"])
              .where(F.col("dropoff_ts").isNotNull()).select("file_name", "dropoff_ts"))
     lag = F.unix_micros("arrived_at") - F.unix_micros("dropoff_ts")

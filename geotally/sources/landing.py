@@ -3,12 +3,12 @@
 Two ways in:
 
 * ``read_landing_lines`` gives every line with its file (``file_name,
-  line_no, line``). Numbered, each file is read whole and split on line
-  breaks, so 1-based line numbers are exact (landing files are per-minute
-  slices, small by construction). Unnumbered, Spark's splittable line reader
-  spreads large files over many tasks. Parsing then uses the same expressions
-  as the batch path (``geotally.operators.layouts``), so a stream and a
-  backfill agree.
+  line_no, line``). Spark's splittable line reader spreads large files over
+  many tasks. Exact 1-based line numbers come from ``number_lines``, which
+  counts the lines of each file block and adds up those of earlier blocks; a
+  stream numbers the lines of each micro-batch. Parsing then uses the same
+  expressions as the batch path (``geotally.operators.layouts``), so a stream
+  and a backfill agree.
 * ``read_positional_csv`` is Spark's own CSV reader with a fixed positional
   schema (no header, no inference, ``PERMISSIVE``); it is the lightest way to
   read the first fields of ragged lines when line identity is not needed.
@@ -20,7 +20,7 @@ read once across restarts; ``max_files_per_trigger`` bounds each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,9 +55,10 @@ def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
     """Lines of every file under ``root``: ``file_name, line_no, line``.
 
     Blank lines are kept (validation counts them); a trailing line break does
-    not make an extra line. With ``numbered=False`` files are read by Spark's
-    splittable line reader - a large file is spread over many tasks - and
-    ``line_no`` is null; jobs that only count lines use that.
+    not make an extra line. With ``numbered=False`` ``line_no`` is null; jobs
+    that only count lines use that. A numbered stream has ``block``, the place
+    of the line's file block, instead: its micro-batches go through
+    ``number_lines``.
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.format("text").option("recursiveFileLookup", True)
@@ -69,14 +70,24 @@ def read_landing_lines(spark: SparkSession, root: str, stream: bool = False,
         return reader.load(root).select(
             _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
             F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
-    reader = reader.option("wholetext", True)
-    files = reader.load(root).select(
+    blocks = reader.option("lineSep", "\n").load(root).select(
         _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
-        F.regexp_replace("value", r"\r?\n\z", "").alias("value"))
-    return files.select(
-        "file_name",
-        F.posexplode(F.split("value", r"\r?\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("block"), F.regexp_replace("value", r"\r\z", "").alias("line"))
+    return blocks if stream else number_lines(blocks)
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` for lines read from file blocks, in the order they were read.
+
+    Lines of one block follow each other within a task. The first place and the number of lines
+    of each block are counted, and a running sum over a file's blocks turns places into line
+    numbers. Only the table of blocks is joined.
+    """
+    placed = blocks.withColumn("place", F.monotonically_increasing_id())
+    counted = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = counted.select("file_name", "block", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(shifts, ["file_name", "block"]).select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def landing_arrivals(spark: SparkSession, root: str, path_glob: str = "*.csv") -> DataFrame:

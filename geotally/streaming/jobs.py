@@ -33,7 +33,7 @@ from geotally.operators.spikes import EPISODE_GAP, INTERVAL, interval_pairs, spi
 from geotally.operators.validation import OK, STATUSES, with_status
 from geotally.operators.windows import (HOUR, TEN_MINUTES, count_by_window, count_flags_by_window,
                                         count_matching_by_window, flat_window)
-from geotally.sources.landing import landing_arrivals, read_landing_lines
+from geotally.sources.landing import landing_arrivals, number_lines, read_landing_lines
 from geotally.sources.tables import read_table, table_path
 from geotally.streaming import sinks
 
@@ -46,8 +46,8 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
                    numbered: bool = False) -> DataFrame:
     """New files of the landing directory as ``file_name, line_no, line``.
 
-    Counting jobs read lines with the splittable reader (``line_no`` null);
-    jobs keyed by line ask for ``numbered=True`` (each file read whole).
+    Counting jobs need no line numbers (``line_no`` null). Jobs keyed by line
+    ask for ``numbered=True`` and pass each micro-batch through ``number_lines``.
     """
     return read_landing_lines(spark, landing, stream=True, max_files_per_trigger=max_files_per_trigger,
                               numbered=numbered)
@@ -255,13 +255,22 @@ def start_ingest(spark: SparkSession, landing: str, trips: str, quarantine: str,
     """Typed trips to a Parquet table, failing lines with their reason to a
     quarantine table; blank lines go to neither. One checkpoint, so each file
     is ingested once across restarts."""
-    checked = with_status(landing_stream(spark, landing, max_files_per_trigger, numbered=True))
+    lines = landing_stream(spark, landing, max_files_per_trigger, numbered=True)
     store = sinks.split_store(
         {"trips": lambda b: b.where(F.col("status") == OK).select(*LINE_KEY, *CANONICAL_COLUMNS),
          "quarantine": lambda b: b.where(F.col("status").isin(*STATUSES[1:-1]))
                                   .select(*LINE_KEY, "line", F.col("status").alias("reason"))},
-        {"trips": trips, "quarantine": quarantine})
-    return sinks.to_batches(sinks.stream_writer(checked, checkpoint, "append", trigger), store)
+        {"trips": trips, "quarantine": quarantine}, lambda b: with_status(number_lines(b)))
+    return sinks.to_batches(sinks.stream_writer(lines, checkpoint, "append", trigger), store)
+
+
+def start_line_store(spark: SparkSession, landing: str, store: str, checkpoint: str,
+                     derive: Callable[[DataFrame], DataFrame], trigger: str | None = "10 seconds",
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """What ``derive`` makes of the numbered lines of each trigger, in a batch store."""
+    lines = landing_stream(spark, landing, max_files_per_trigger, numbered=True)
+    return sinks.to_batches(sinks.stream_writer(lines, checkpoint, "append", trigger),
+                            sinks.batch_store(store, lambda b: derive(number_lines(b))))
 
 
 def run_job(query: StreamingQuery, run_seconds: float | None = 600) -> StreamingQuery:

@@ -93,39 +93,31 @@ def to_batches(writer: DataStreamWriter, callback: Callable[[DataFrame, int], No
 
 # --- foreachBatch stores ----------------------------------------------------
 
-def batch_store(path: str) -> Callable[[DataFrame, int], None]:
-    """Callback appending each micro-batch, tagged with its batch id, to a
-    Parquet store; a replayed batch overwrites its own folder."""
+def batch_store(path: str, derive: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """Callback appending what ``derive`` makes of each micro-batch, tagged with its
+    batch id, to a Parquet store; a replayed batch overwrites its own folder."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        derive(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return store
 
 
 def snapshot_store(path: str, keep: int = 2) -> Callable[[DataFrame, int], None]:
     """Callback for complete-mode streams, whose every batch is the whole
-    table: batch ``N`` is written to ``batch_id=N`` and snapshots this callback
-    wrote earlier in the same run are removed beyond the latest ``keep``, so
-    the store does not grow with the number of triggers. A reader takes the
-    highest ``batch_id`` (``latest_snapshot``)."""
-    written: list[str] = []
-
+    table: ``keep`` places take turns, and batch ``N`` replaces the oldest
+    snapshot. The store thus never holds more than ``keep`` snapshots, whatever
+    the number of triggers and restarts, and the one before stays readable
+    while the next is written. A reader takes the highest ``batch_id``
+    (``latest_snapshot``)."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        if target not in written:
-            written.append(target)
-        spark = batch.sparkSession
-        while len(written) > keep:
-            old = written.pop(0)
-            jpath = spark._jvm.org.apache.hadoop.fs.Path(old)
-            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+        snapshot = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        snapshot.write.mode("overwrite").parquet(f"{path}/place={batch_id % keep}")
     return store
 
 
 def read_batch_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a batch store, with their ``batch_id``."""
+    """All rows of a batch or snapshot store, with their ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    return spark.read.schema(full).option("basePath", path).parquet(path).select(*full.names)
 
 
 def latest_per_key(store: DataFrame, key: list[str]) -> DataFrame:
@@ -142,12 +134,13 @@ def latest_snapshot(store: DataFrame) -> DataFrame:
 
 
 def split_store(routes: dict[str, Callable[[DataFrame], DataFrame]],
-                paths: dict[str, str]) -> Callable[[DataFrame, int], None]:
+                paths: dict[str, str],
+                prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
     """Callback writing several derived tables from one micro-batch, each to
-    its own idempotent ``batch_id=N`` folder. The batch is cached while the
-    outputs are written so its input is read once."""
+    its own idempotent ``batch_id=N`` folder. What ``prepare`` makes of the
+    batch is cached while the outputs are written, so it is computed once."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = prepare(batch).persist()
         try:
             for name, derive in routes.items():
                 fmt = "text" if name.endswith("log") else "parquet"
