@@ -78,11 +78,12 @@ def silent_feeds(arrivals: DataFrame, limit_seconds: int) -> DataFrame:
     """Per feed, each file after which none followed for ``limit_seconds``: ``feed, silent_since, alert_at``.
 
     ``arrivals`` has ``feed`` and ``arrived_at``. A session window holds the files of a feed that
-    follow each other sooner than that. On a stream with a watermark without delay it closes, and
+    follow each other sooner than that; it is a microsecond shorter, since sessions that touch
+    are one. On a stream with a watermark without delay it closes, and
     the alert is written, as soon as any feed's arrival shows that the time is over. Rows with a
     null feed only move the clock.
     """
-    session = F.session_window("arrived_at", f"{limit_seconds} seconds")
+    session = F.session_window("arrived_at", f"{limit_seconds - 1} seconds 999999 microseconds")
     last = arrivals.groupBy("feed", session.alias("session")).agg(F.count("feed").alias("files"), F.max("arrived_at").alias("silent_since"))
     return last.where("files > 0").select("feed", "silent_since", (F.col("silent_since") + F.expr(f"INTERVAL {limit_seconds} SECONDS")).alias("alert_at"))
 

@@ -95,7 +95,9 @@ def landing_arrivals(spark: SparkSession, root: str, path_glob: str = "*.csv") -
 
     The feed is the first folder below ``root``. The files are listed, not read.
     """
-    files = spark.readStream.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", path_glob).load(root)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = (spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+             .option("pathGlobFilter", path_glob).load(root))
     name = _relative_name(F.col("path"), root)
     return files.select(F.substring_index(name, "/", 1).alias("feed"), name.alias("file_name"), F.col("modificationTime").alias("arrived_at"))
 
