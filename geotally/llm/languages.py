@@ -18,7 +18,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from geotally.llm.common import saved, small_side
 
 UNKNOWN = "und"      # the language of texts without letters
 TABLE = 1 << 17      # weights shared by hashed n-grams and affixes
@@ -30,6 +32,7 @@ RESCALED = 8         # words after which probabilities are brought back to a sum
 BLOCK = 6 << 20      # characters labelled at once, and at least one text
 
 SPANS = "array<struct<start: int, end: int, lang: string>>"
+SPAN_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 
 
 @lru_cache(maxsize=1)
@@ -223,14 +226,15 @@ def fit_languages(documents: DataFrame, id_column: str = "doc_id", text_column:
                   per_language: int = 1500, most_texts: int = 24_000, excerpt: int = 600) -> LanguageModel:
     """Learn from the labelled texts of ``documents``.
 
-    At most ``per_language`` texts of each language and ``most_texts`` in all are taken, by a
-    hash of their identifier, and an excerpt of ``excerpt`` characters from a hashed place in
+    About ``per_language`` texts of each language and at most ``most_texts`` in all are taken, by
+    a hash of their identifier, and an excerpt of ``excerpt`` characters from a hashed place in
     each. Null labels are ignored.
     """
     place = F.xxhash64(F.lit("language"), F.col(id_column))
     rows = documents.where(F.col(lang_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), place.alias("place"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "id"))
-    chosen = (rows.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("rank", "place", "id").limit(most_texts).select("id").distinct())
+    number = saved(rows.groupBy("lang").agg(F.count("*").alias("number")), "languages")
+    drawn = F.pmod("place", F.lit(1 << 30)) * F.col("number") < per_language * (1 << 30)
+    chosen = rows.join(small_side(number), "lang").where(drawn).orderBy("place", "id").limit(most_texts).select("id").distinct()
     text = F.coalesce(text_column, F.lit(""))
     room = F.greatest(F.length(text) - excerpt, F.lit(0)) + 1
     cut = F.substring(text, (F.pmod(F.shiftright(place, 8), room) + 1).cast("int"), F.lit(excerpt))
@@ -241,15 +245,17 @@ def fit_languages(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 def labelled(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, pa.Array]:
     """The language and score of each text, and its stretches of one language."""
+    if not model.langs:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), pa.array([[] for _ in texts], SPAN_LIST)
     words = split_words(texts)
     found = model.word_languages(words, len(texts))
-    share = np.column_stack([np.bincount(words.text, f, len(texts)) for f in found.T]) if model.langs else np.zeros((len(texts), 1))
+    share = np.column_stack([np.bincount(words.text, f, len(texts)) for f in found.T])
     number = np.bincount(words.text, minlength=len(texts))
     best = share.argmax(axis=1)
-    langs = [model.langs[b] if n and model.langs else UNKNOWN for b, n in zip(best, number)]
+    langs = [model.langs[b] if n else UNKNOWN for b, n in zip(best, number)]
     score = np.clip(share[np.arange(len(texts)), best] / np.maximum(number, 1), 0, 1)
-    lang = found.argmax(axis=1) if found.size else np.zeros(0, int)
-    opens = np.flatnonzero(np.diff(words.text * (len(model.langs) + 1) + lang, prepend=-1)) if found.size else np.zeros(0, int)
+    lang = found.argmax(axis=1)
+    opens = np.flatnonzero(np.diff(words.text * len(model.langs) + lang, prepend=-1))
     closes = np.r_[opens[1:], len(lang)][:len(opens)] - 1
     names = pa.DictionaryArray.from_arrays(pa.array(lang[opens], pa.int32()), pa.array(model.langs, pa.string())).cast(pa.string())
     spans = pa.StructArray.from_arrays([pa.array(words.start[opens], pa.int32()), pa.array(words.end[closes], pa.int32()), names], names=["start", "end", "lang"])
