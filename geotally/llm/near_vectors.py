@@ -1,19 +1,17 @@
-"""Near-duplicate vectors: all pairs of small labels, a flat proximity graph for large ones.
-
-1. Equal vectors of a label form one node. The nodes of a label are compared pair by pair, in
-   blocks of bounded size, unless they are very many.
-2. Every node of a larger label joins the shards of its nearest centres, which are nodes taken
-   by hash. Each shard links its nodes to near ones by robust pruning: a candidate is skipped
-   when a neighbour already chosen is clearly closer to it. The lists of a node from all of
-   its shards are united.
+"""Near-duplicate vectors, found through a flat proximity graph.
+
+1. Equal vectors of a label form one node.
+2. Every node joins the shards of its nearest centres, which are nodes taken by hash. Each shard
+   links its nodes to near ones by robust pruning: a candidate is skipped when a neighbour
+   already chosen is clearly closer to it. The lists of a node from all of its shards are united.
 3. Each shard then searches for its own nodes, on the united lists and including neighbours
    from other shards: greedily from the shard's medoid, then outwards through every node
-   within range. Nodes connected by what is found are compared pair by pair like a small label,
-   so that each link counts for both of its nodes, whichever of them found it.
-4. The links of sampled nodes are counted by brute force. The sample grows until it holds
-   enough links to judge by. If too many are missing, the graph is built again with more
-   overlap and more candidates. Once that would cost more than comparing all pairs, or if a
-   tenth of the nodes hold too few links, all pairs are compared.
+   within range. Nodes connected by what is found are compared pair by pair, in blocks of bounded
+   size, so that each link counts for both of its nodes, whichever of them found it.
+4. Recall is audited in every run. Probes are planted beside sampled nodes, so there is something
+   to find even where links are rare, and the links of other sampled nodes are counted by brute
+   force. If too many are missed, the graph is built again with more overlap, candidates and
+   links, until it holds every near node.
 """
 
 from __future__ import annotations
@@ -35,8 +33,9 @@ DEGREE = 14         # links kept per node and shard
 SLACK = 1.1         # how much closer a chosen neighbour must be to make a candidate redundant
 BEAM = 16           # nodes kept by the greedy search
 MARGIN = 0.06       # the search goes on through nodes this far outside the range
-AUDITED = 500       # nodes whose links are counted by brute force at once
-EVIDENCE = 200      # linked nodes that a sample needs
+AUDITED = 500       # nodes whose links are counted by brute force
+PROBES = 300        # vectors planted near other nodes
+PROBE = 0.3         # where their cosine lies between the least one of a link and 1
 ROWS = 512          # queries handled at once
 BLOCK = 16 << 20    # bytes of vectors compared with each other at once
 PAIRS = 1 << 22     # links held before they are merged into components
@@ -86,7 +85,7 @@ def nearest_centres(centres: dict[int, np.ndarray], overlap: int):
     return assign
 
 
-def pruned_links(candidates: int):
+def pruned_links(candidates: int, degree: int):
     """The links of one shard's nodes, in both directions: ``id, near``."""
 
     def link(rows: pa.Table) -> pa.Table:
@@ -102,7 +101,7 @@ def pruned_links(candidates: int):
             far = 1 - np.take_along_axis(similar, near, 1)
             open_, chosen = np.ones(near.shape, bool), np.zeros(near.shape, bool)
             for k in range(number):
-                take = open_[:, k] & (chosen.sum(axis=1) < DEGREE)
+                take = open_[:, k] & (chosen.sum(axis=1) < degree)
                 chosen[:, k] = take
                 between = 1 - np.einsum("rd,rkd->rk", x[near[:, k]], x[near])
                 open_ &= ~(take[:, None] & (SLACK * between <= far))
@@ -123,16 +122,16 @@ def expanded(queries: np.ndarray, nodes: np.ndarray, starts: np.ndarray, links:
     return np.repeat(queries, number), links[at]
 
 
-def search(x: np.ndarray, asked: np.ndarray, starts: np.ndarray, links: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def search(x: np.ndarray, asked: np.ndarray, starts: np.ndarray, links: np.ndarray, similarity: float, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Nodes within range of the asked nodes: pairs of positions."""
     medoid = int(np.argmax(x @ x.mean(axis=0)))
     own = np.arange(len(asked))
     seen = np.zeros((len(asked), len(x)), bool)
     seen[:, medoid] = True
-    beam = np.full((len(asked), BEAM), medoid)
-    value = np.full((len(asked), BEAM), -2.0)
+    beam = np.full((len(asked), width), medoid)
+    value = np.full((len(asked), width), -2.0)
     value[:, 0] = x[asked] @ x[medoid]
-    spent = np.ones((len(asked), BEAM), bool)
+    spent = np.ones((len(asked), width), bool)
     spent[:, 0] = False
     active = own
     while len(active):  # greedy: open each query's best node until all in its beam are open
@@ -148,13 +147,13 @@ def search(x: np.ndarray, asked: np.ndarray, starts: np.ndarray, links: np.ndarr
         order = np.lexsort((-similar, query))
         query, node, similar = query[order], node[order], similar[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
-        query, node, similar, rank = (v[rank < BEAM] for v in (query, node, similar, rank))
-        more = np.full((len(asked), BEAM), -2.0)
-        other = np.zeros((len(asked), BEAM), np.int64)
+        query, node, similar, rank = (v[rank < width] for v in (query, node, similar, rank))
+        more = np.full((len(asked), width), -2.0)
+        other = np.zeros((len(asked), width), np.int64)
         more[query, rank], other[query, rank] = similar, node
         rows = np.unique(query)
         values = np.concatenate([value[rows], more[rows]], axis=1)
-        order = np.argsort(-values, axis=1, kind="stable")[:, :BEAM]
+        order = np.argsort(-values, axis=1, kind="stable")[:, :width]
         value[rows] = np.take_along_axis(values, order, 1)
         beam[rows] = np.take_along_axis(np.concatenate([beam[rows], other[rows]], axis=1), order, 1)
         spent[rows] = np.take_along_axis(np.concatenate([spent[rows], more[rows] == -2.0], axis=1), order, 1)
@@ -176,7 +175,7 @@ def search(x: np.ndarray, asked: np.ndarray, starts: np.ndarray, links: np.ndarr
     return asked[query[exact]], node[exact]
 
 
-def searched(similarity: float):
+def searched(similarity: float, beam: int):
     """Nodes that the search of one shard connects: ``id, root``."""
 
     def find(rows: pa.Table) -> pa.Table:
@@ -190,7 +189,7 @@ def searched(similarity: float):
         owner = np.repeat(np.arange(len(ids)), number)[here]
         starts, links = np.searchsorted(owner, np.arange(len(ids) + 1)), at[here]
         asked = np.flatnonzero(rows["home"].to_numpy())
-        found = [search(x, asked[i:i + ROWS], starts, links, similarity) for i in range(0, len(asked), ROWS)]
+        found = [search(x, asked[i:i + ROWS], starts, links, similarity, beam) for i in range(0, len(asked), ROWS)]
         a, b = (np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.int64) for k in (0, 1))
         root = local_roots(len(ids), a, b)
         other = np.flatnonzero(root != np.arange(len(ids)))
@@ -269,51 +268,65 @@ def brute_force_links(nodes: DataFrame, sample: list, similarity: float) -> dict
     return {r.id: r.links for r in found.collect()}
 
 
-def audited_links(nodes: DataFrame, similarity: float) -> dict[int, int] | None:
-    """The true number of links of sampled nodes, or nothing if a tenth of all has too few.
+def sampled(nodes: DataFrame, purpose: str, number: int) -> list:
+    """Nodes in an order by hash that is independent for each purpose."""
+    return nodes.withColumn("place", F.xxhash64(F.lit(purpose), "id")).orderBy("place", "id").limit(number).collect()
 
-    The order of the sample is independent of the one that centres are taken in.
-    """
-    by_hash = nodes.withColumn("place", F.xxhash64(F.lit("audit"), "id")).orderBy("place", "id")
-    truth, drawn, number = {}, 0, nodes.count()
-    while sum(n > 0 for n in truth.values()) < EVIDENCE:
-        if drawn >= number / 10:
-            return None
-        truth |= brute_force_links(nodes, by_hash.offset(drawn).limit(AUDITED).collect(), similarity)
-        drawn += AUDITED
-    return truth
+
+def planted_probes(nodes: DataFrame, similarity: float) -> dict[int, tuple]:
+    """Vectors in range of sampled nodes: for each new identifier its node, space and vector."""
+    lowest = nodes.agg(F.min("id")).first()[0]
+    cosine, rng = similarity + PROBE * (1 - similarity), np.random.default_rng(0)
+    probes = {}
+    for i, row in enumerate(sampled(nodes, "probe", PROBES)):
+        vector = units([bytes(row.unit)])[0]
+        aside = rng.normal(size=len(vector))
+        aside -= (aside @ vector) * vector
+        length = np.linalg.norm(aside)
+        if length > 1e-9:  # vectors of one component have nothing beside them
+            probe = cosine * vector + math.sqrt(1 - cosine ** 2) * aside / length
+            probes[lowest - 1 - i] = (row.id, row.space, (probe / np.linalg.norm(probe)).tobytes())
+    return probes
 
 
 def linked_by_graph(nodes: DataFrame, similarity: float, overlap: int, least_recall: float) -> DataFrame:
-    """Links between nodes of large labels, found through the graph: ``id, links, root``."""
-    by_hash = nodes.withColumn("place", F.xxhash64(F.lit("centre"), "id")).orderBy("place")
+    """All links found through the graph: ``id, links, root``."""
+    number = nodes.count()
     centres: dict[int, list[bytes]] = {}
-    for row in by_hash.limit(min(MOST_CENTRES, math.ceil(nodes.count() / SHARD))).select("unit").collect():
+    for row in sampled(nodes, "centre", min(MOST_CENTRES, math.ceil(number / SHARD))):
         centres.setdefault(len(row.unit), []).append(bytes(row.unit))
     matrices = {width: units(rows) for width, rows in centres.items()}
-    truth, candidates = audited_links(nodes, similarity), CANDIDATES
-    while truth and overlap ** 2 < max(len(c) for c in centres.values()):  # else all pairs cost less than the graph
-        placed = saved(nodes.select("id", "space", "unit").mapInArrow(nearest_centres(matrices, overlap), f"{NODE_SQL}, shard int, home boolean"), "shards")
+    probes = planted_probes(nodes, similarity)
+    truth = brute_force_links(nodes, sampled(nodes, "audit", AUDITED), similarity)
+    planted = nodes.sparkSession.createDataFrame([(i, space, bytearray(unit)) for i, (_, space, unit) in probes.items()], NODE_SQL)
+    every = saved(nodes.select("id", "space", "unit").unionByName(planted), "probed")
+    effort = 1
+    while True:
+        placed = saved(every.mapInArrow(nearest_centres(matrices, overlap * effort), f"{NODE_SQL}, shard int, home boolean"), "shards")
         width = F.length("unit").alias("width")
-        lists = placed.groupBy("space", "shard", width).applyInArrow(pruned_links(candidates), "id long, near array<long>")
+        lists = placed.groupBy("space", "shard", width).applyInArrow(pruned_links(CANDIDATES * effort, DEGREE * effort), "id long, near array<long>")
         graph = saved(lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
         members = placed.select("space", "shard", width, "id", "home")
         beyond = members.where("home").join(graph, "id").select("space", "shard", "width", F.explode("near").alias("id"), F.lit(False).alias("home"))
         members = members.unionByName(beyond).groupBy("space", "shard", "width", "id").agg(F.max("home").alias("home"))
-        found = (members.join(nodes.select("id", "unit"), "id").join(graph, "id")
-                 .groupBy("space", "shard", "width").applyInArrow(searched(similarity), "id long, root long"))
+        found = (members.join(every.select("id", "unit"), "id").join(graph, "id")
+                 .groupBy("space", "shard", "width").applyInArrow(searched(similarity, BEAM * effort), "id long, root long"))
         parts = saved(connected_components(found), "parts")
         parts = parts.unionByName(parts.select(F.col("component").alias("node"), "component").distinct())
+        asked = [*probes, *(own for own, _, _ in probes.values())]
+        part = {r.node: r.component for r in parts.where(F.col("node").isin(asked)).collect()}
+        reached = sum(part.get(probe, probe) == part.get(own, own) for probe, (own, _, _) in probes.items())
         links = compared(nodes.join(parts, F.col("id") == F.col("node")).select("id", "space", "unit", "copies", F.col("component").alias("part")), similarity)
-        asked = {r.id: r.links for r in links.where(F.col("id").isin(list(truth))).groupBy("id").agg(F.sum("links").alias("links")).collect()}
-        if sum(min(asked.get(i, 0), n) for i, n in truth.items()) >= least_recall * sum(truth.values()):
+        counted = {r.id: r.links for r in links.where(F.col("id").isin(list(truth))).groupBy("id").agg(F.sum("links").alias("links")).collect()}
+        right = sum(min(counted.get(i, 0), n) for i, n in truth.items())
+        complete = CANDIDATES * effort >= number and overlap * effort >= max(map(len, matrices.values()), default=0)
+        if complete or (reached >= least_recall * len(probes) and right >= least_recall * sum(truth.values())):
             return links
-        overlap, candidates = 2 * overlap, 2 * candidates
-    return compared(nodes.withColumn("part", F.lit(0)), similarity)
+        effort *= 2
 
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
-                 similarity: float = 0.93, overlap: int = 3, least_recall: float = 0.97, all_pairs: int = 50_000) -> DataFrame:
+                 similarity: float = 0.93, overlap: int = 3, least_recall: float = 0.97) -> DataFrame:
     """Vectors of equal label linked by a cosine of at least ``similarity``.
 
     Null labels, null or empty vectors, zero vectors and vectors with null or non-finite
@@ -322,19 +335,13 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     other vectors linked directly, the smallest identifier reachable by links, and whether it
     is the vector's own.
 
-    Links are complete in labels of at most ``all_pairs`` different vectors. In larger ones, at
-    least ``least_recall`` of the links of sampled vectors are found.
+    At least ``least_recall`` of the links of sampled vectors and of the probes are found.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(label_column).alias("space"), F.col(vector_column).alias("values"),
                           F.col(label_column).isNotNull().alias("labelled"))
     every = saved(rows.where("labelled and id is not null").select("id", "space", "values").mapInArrow(normalised, NODE_SQL), "vectors")
     nodes = saved(every.groupBy("space", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "nodes")
-    space = ["space", F.length("unit").alias("width")]
-    large = saved(nodes.groupBy(*space).agg(F.count("*").alias("n")).where(F.col("n") > all_pairs).select("space", "width"), "large")
-    same = (nodes["space"] == large["space"]) & (F.length(nodes["unit"]) == large["width"])
-    found = compared(nodes.join(F.broadcast(large), same, "left_anti").withColumn("part", F.lit(0)), similarity)
-    if large.head(1):
-        found = found.unionByName(linked_by_graph(nodes.join(F.broadcast(large), same, "left_semi"), similarity, overlap, least_recall))
+    found = linked_by_graph(nodes, similarity, overlap, least_recall)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     final = connected_components(found.select("id", "root"))
     facts = (nodes.join(links, "id", "left").join(final, F.col("id") == F.col("node"), "left")

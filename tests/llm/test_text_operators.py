@@ -122,34 +122,38 @@ def near_families(families, size, width=32):
     return np.concatenate([middle + 0.253 * a + rng.normal(size=(size, width)) * 0.0005 for a in aside])
 
 
-@pytest.mark.parametrize("all_pairs", [50_000, 0])
-def test_links_between_families_of_near_equal_vectors(spark, monkeypatch, all_pairs):
-    monkeypatch.setattr(near_vectors, "SHARD", 15)
-    monkeypatch.setattr(near_vectors, "EVIDENCE", 50)
+@pytest.mark.parametrize("shard", [15, 4000])
+def test_links_between_families_of_near_equal_vectors(spark, monkeypatch, shard):
+    monkeypatch.setattr(near_vectors, "SHARD", shard)
     values = near_families(3, 60)
     units = values / np.linalg.norm(values, axis=1)[:, None]
     linked = (units @ units.T >= 0.93).sum(axis=1) - 1
     assert linked.min() > 60
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
-    got = by_id(near_vectors.near_vectors(table, all_pairs=all_pairs), "vec_id")
+    got = by_id(near_vectors.near_vectors(table), "vec_id")
     assert [got[i].n_links for i in range(len(values))] == linked.tolist()
     assert {r.component_id for r in got.values()} == {0}
 
 
-def test_recall_is_judged_by_enough_links_of_nodes_other_than_centres(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "AUDITED", 20)
-    monkeypatch.setattr(near_vectors, "EVIDENCE", 30)
-    values = np.random.default_rng(2).normal(size=(900, 32))
-    values[600:] = values[300:600] + 0.01  # made-up vectors, two thirds of them in pairs
-    units = values / np.linalg.norm(values, axis=1)[:, None]
-    rows = [(i, 0, u.tobytes(), 1) for i, u in enumerate(units)]
-    nodes = spark.createDataFrame(rows, "id long, space long, unit binary, copies long")
-    truth = near_vectors.audited_links(nodes, 0.93)
-    assert sum(n > 0 for n in truth.values()) >= 30 and len(truth) < 900
-    assert all(n == (i >= 300) for i, n in truth.items())
-    centres = nodes.orderBy(near_vectors.F.xxhash64(near_vectors.F.lit("centre"), "id")).limit(len(truth)).collect()
-    assert len({r.id for r in centres} & set(truth)) < len(truth) / 2
-    assert near_vectors.audited_links(nodes.where("id < 600"), 0.93) is None
+def test_the_graph_is_built_again_if_probes_are_missed(spark, monkeypatch):
+    """Made-up vectors without any link: only planted probes can show that a graph is too thin."""
+    values = np.random.default_rng(2).normal(size=(600, 32))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
+    efforts = []
+
+    def thin_at_first(candidates, degree, real=near_vectors.pruned_links):
+        efforts.append(candidates)
+        return real(candidates, degree if len(efforts) > 1 else 0)
+
+    monkeypatch.setattr(near_vectors, "SHARD", 100)
+    monkeypatch.setattr(near_vectors, "pruned_links", thin_at_first)
+    got = near_vectors.near_vectors(table).collect()
+    assert efforts == [near_vectors.CANDIDATES, 2 * near_vectors.CANDIDATES]
+    assert len(got) == 600 and all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in got)
+
+
+def test_no_vectors_at_all(spark):
+    assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
 def test_token_shards_round_trip(spark, docs, tokenizer):
