@@ -137,5 +137,6 @@ def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame) -> Data
         id_ = wanted[which]
         return pa.table({"id": pa.array(id_, mask=id_ == NULL_KEY), "start": start + first, "ids": pa.array(raw, pa.binary())})
 
-    return (keys.select(F.col(keys.columns[0]).cast("long").alias("id")).mapInArrow(shard_of, "shard int, id long")
-            .groupBy("shard").applyInArrow(look_up, "id long, start long, ids binary"))
+    found = keys.select(F.col(keys.columns[0]).cast("long").alias("id")).mapInArrow(shard_of, "shard int, id long")
+    # The keys are tiny but each draws in a whole document, so their partitions must not be merged by size.
+    return (found.repartition(max(len(shards), 1), "shard").groupBy("shard").applyInArrow(look_up, "id long, start long, ids binary"))
