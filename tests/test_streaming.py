@@ -83,7 +83,7 @@ def test_complete_mode_counts_everything(spark):
     query.stop()
     table = sinks.latest_snapshot(sinks.read_batch_store(spark, f"{base}/store", HOURLY))
     assert _hours(table.orderBy("window_start").collect()) == [(0, 2), (2, 1), (3, 2), (6, 1)]
-    kept = [d for d in os.listdir(f"{base}/store") if d.startswith("batch_id=")]
+    kept = [d for d in os.listdir(f"{base}/store") if "=" in d]
     assert 1 <= len(kept) <= 2
 
 
