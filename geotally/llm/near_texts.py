@@ -11,7 +11,9 @@ Texts are joined when the Jaccard similarity of their shingle sets reaches a thr
    for a class until the chance that all of them parted a pair falls below the target.
    No two choices use the same min-hash, so that runs are independent: when a sketch is used
    up, the classes that need more runs get a new one.
-3. The candidate groups are verified on the exact shingle sets of their texts, in blocks of
+3. The recall is measured: sets drawn at random are compared with all others, and if too many
+   similar ones are in another group, further runs follow.
+4. The candidate groups are verified on the exact shingle sets of their texts, in blocks of
    bounded size. This gives each class's links and the final groups.
 
 A large bucket that keeps most of its parent's sets after another choice holds sets that are
@@ -40,6 +42,7 @@ LEVELS = 8        # choices in a path at most
 BLOCK = 800       # sets verified against each other at once
 RUNS = 8          # runs between two looks at the recall
 SKETCH_RUNS = SKETCH // LEVELS  # runs that a sketch has min-hashes for
+AUDITED = 500     # sets compared with all others to measure the recall
 
 SETS = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("sketch", pa.binary())])
 SETS_SQL = "id long, n_shingles long, set_a long, set_b long, sketch binary"
@@ -105,12 +108,48 @@ def linked_in_bucket(least_equal: int):
     return compare
 
 
-def candidate_edges(sets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float, recall: float) -> DataFrame:
-    """Edges that connect every pair of similar sets with probability ``recall`` at least."""
+def measured_recall(sets: DataFrame, groups: DataFrame, similarity: float) -> float:
+    """The share of similar sets that are in one group, over all partners of ``AUDITED`` random sets.
+
+    Sets count as similar if their sketches agree in that share of places.
+    """
+    grouped = sets.select("id", "sketch").join(small_side(groups), F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("component"), "sketch")
+    audited = grouped.orderBy(F.xxhash64(F.lit("audit"), "id")).limit(AUDITED).collect()
+    least_equal = math.ceil(SKETCH * similarity)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        similar = together = 0
+        for batch in batches:
+            ids, component = batch["id"].to_numpy(), batch["component"].to_numpy()
+            places = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH).astype(np.uint8).T.copy()
+            for row in audited:
+                own = np.frombuffer(row.sketch, np.uint32).astype(np.uint8)
+                partner = ((places == own[:, None]).sum(axis=0, dtype=np.uint8) >= least_equal) & (ids != row.id)
+                similar += int(partner.sum())
+                together += int((partner & (component == row.component)).sum())
+        yield pa.RecordBatch.from_pydict({"similar": [similar], "together": [together]})
+
+    total = grouped.mapInArrow(count, "similar long, together long").agg(F.sum("similar"), F.sum("together")).first()
+    return total[1] / total[0] if total[0] else 1.0
+
+
+def candidate_edges(sets: DataFrame, texts: DataFrame, shingle_words: int, similarity: float, recall: float,
+                    number: int = 0) -> tuple[DataFrame, int]:
+    """Edges that connect every pair of similar sets with probability ``recall`` at least.
+
+    ``number`` is the first sketch to use; the next unused one is returned too.
+    """
     same_set = ["id", "set_a", "set_b", "n_shingles"]
+
+    def sketched_again(ids: DataFrame, number: int) -> DataFrame:
+        again = texts.join(small_side(ids), "id").select("id", "text").mapInArrow(sketched(shingle_words, number), SETS_SQL)
+        return saved(again.join(sets.select(*same_set), same_set).select("id", "sketch").dropDuplicates(["id"]), "active")
+
     spread = math.sqrt(similarity * (1 - similarity) / SKETCH)
     compare = linked_in_bucket(math.floor(SKETCH * (similarity - 4 * spread)))
-    active, run, missed, found = sets.select("id", "sketch"), 0, None, None
+    active = sketched_again(sets.select("id"), number) if number else sets.select("id", "sketch")
+    run, missed, found = number * SKETCH_RUNS, None, None
     while True:
         paths = saved(active.mapInArrow(chosen_paths(range(run, run + RUNS)), "id long, path array<long>"), "paths")
         rows, small, dense, deeper = paths.withColumn("parent", F.lit(None).cast("long")), [], [], []
@@ -135,7 +174,7 @@ def candidate_edges(sets: DataFrame, texts: DataFrame, shingle_words: int, simil
         found = edges if found is None else found.unionByName(edges)
         run += RUNS
         if not deeper:
-            return found
+            break
         # A pair that stays together for k choices in a run does so with probability similarity**k.
         chance = lambda k: F.log(1 - F.pow(F.lit(similarity), k))
         more = reduce(DataFrame.unionByName, deeper).select("id", (chance(F.col("level") + 1) - chance(F.col("level"))).alias("log_miss"))
@@ -144,13 +183,12 @@ def candidate_edges(sets: DataFrame, texts: DataFrame, shingle_words: int, simil
         missed = saved(missed.groupBy("id").agg(F.sum("log_miss").alias("log_miss")), "missed")
         still = missed.where(F.col("log_miss") > math.log(1 - recall)).select("id")
         if run % SKETCH_RUNS == 0:
-            still = saved(still, "still")
-            again = texts.join(small_side(still), "id").select("id", "text").mapInArrow(sketched(shingle_words, run // SKETCH_RUNS), SETS_SQL)
-            active = saved(again.join(sets.select(*same_set), same_set).select("id", "sketch").dropDuplicates(["id"]), "active")
+            active = sketched_again(saved(still, "still"), run // SKETCH_RUNS)
         else:
             active = saved(active.join(still, "id"), "active")
         if not active.head(1):
-            return found
+            break
+    return found, math.ceil(run / SKETCH_RUNS)
 
 
 def with_shingles(size: int):
@@ -206,6 +244,7 @@ def near_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str
     Words end at white space and are compared in lower case. Texts of fewer than
     ``shingle_words`` words have one shingle; null texts and texts without words link with
     nothing. Rows that repeat an identifier count as copies; null identifiers link with nothing.
+    ``recall`` is the share of similar pairs found at least, by calculation and as measured.
 
     Returns ``id, group_id, n_links, kept``, one row per document: the smallest identifier
     reachable by links, the number of other documents with a similarity of at least
@@ -217,7 +256,12 @@ def near_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str
     classes = saved(every.where("n_shingles > 0 and id is not null").groupBy(*same_set)
                     .agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "classes")
     sets = saved(every.where("n_shingles > 0").join(classes.select(F.col("class_id").alias("id")), "id").dropDuplicates(["id"]), "sets")
-    groups = saved(connected_components(candidate_edges(sets, texts, shingle_words, similarity, recall)), "groups")
+    edges, number = candidate_edges(sets, texts, shingle_words, similarity, recall)
+    groups = saved(connected_components(edges), "groups")
+    while measured_recall(sets, groups, similarity) < recall:
+        more, number = candidate_edges(sets, texts, shingle_words, similarity, recall, number)
+        edges = edges.unionByName(more)
+        groups = saved(connected_components(edges), "groups")
     members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = members.join(classes, F.col("node") == F.col("class_id")).select("node", "component", "copies")
     number = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

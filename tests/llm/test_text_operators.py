@@ -115,6 +115,23 @@ def test_near_texts_in_a_large_family(spark, monkeypatch):
     assert max(numbers) > 0
 
 
+def test_more_runs_follow_if_similar_texts_are_missed(spark, monkeypatch):
+    rng = random.Random(6)  # made-up texts, each with a near copy
+    texts = [" ".join(rng.choices(WORDS, k=120)) for _ in range(20)]
+    texts += [t + " end" for t in texts]
+    numbers = []
+
+    def nothing_at_first(*args, real=near_texts.candidate_edges):
+        edges, number = real(*args)
+        numbers.append(number)
+        return (edges if len(numbers) > 1 else edges.limit(3)), number
+
+    monkeypatch.setattr(near_texts, "candidate_edges", nothing_at_first)
+    got = by_id(near_texts.near_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert numbers == [1, 2]
+    assert all((got[i].group_id, got[i].n_links) == (i % 20, 1) for i in range(40))
+
+
 def near_families(families, size, width=32):
     """Made-up families of nearly equal vectors, with a cosine of about 0.94 between families."""
     rng = np.random.default_rng(1)
