@@ -32,7 +32,8 @@ from geotally.llm.shingles import POWERS, Powers, mixed
 from geotally.llm.tokens import text_groups
 
 ANCHOR = 24
-SAMPLE = 4000        # documents that the splitters are taken from, about
+SAMPLE = 4000        # documents that the splitters are taken from at least, about
+BUCKET_TEXT = 1 << 28  # bytes of text whose suffixes share a bucket, about
 FLUSH = 1_000_000    # packed rows held by a task at once
 NULL_ID = (1 << 63) - 1
 CHECK = Powers(0xD1B54A32D192ED03)
@@ -257,28 +258,33 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     Texts are UTF-8 bytes and null is empty; strings never cross documents and are judged on the
     input. A null identifier comes last. Rows that repeat an identifier should hold one text;
     what is found in any of them is removed from each. ``width`` is between 48 and 250.
+    The number of buckets grows with the text, so that tasks keep their size.
 
     Returns ``id, n_bytes, n_removed, n_spans, kept_sha256, kept``: sizes, the number of removed
     runs, and the digest and bytes of what is left (which may no longer be valid UTF-8).
     """
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    number, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_TEXT)
+
+    def grouped(packs, *keys):
+        return packs.repartition(buckets, *keys).groupBy(*keys)
 
     def sampled(batches):
         for blocks in blocks_of(batches, width):
             yield table_of({"kind": [""], "bucket": [0], "rows": [packed(blocks[::8])]}, PACKED)
 
-    sample = rows.sample(min(1.0, SAMPLE / max(1, rows.count())), seed=1).mapInArrow(sampled, PACKED_SQL).collect()
+    sample = rows.sample(min(1.0, max(SAMPLE, 4 * buckets) / max(1, number)), seed=1).mapInArrow(sampled, PACKED_SQL).collect()
     splitters = Splitters(unpacked([bytes(r.rows) for r in sample], SUFFIX), buckets)
 
     def send_blocks(batches):
         return sent(blocks_of(batches, width), splitters.bucket, buckets)
 
-    blocks = saved(rows.mapInArrow(send_blocks, PACKED_SQL).groupBy("kind", "bucket")
+    blocks = saved(grouped(rows.mapInArrow(send_blocks, PACKED_SQL), "kind", "bucket")
                    .applyInArrow(compared(buckets, splitters.anchors), PACKED_SQL), "blocks")
     texts = rows.mapInArrow(compressed, "id long, text binary")
-    shared = blocks.where(F.col("kind") == SHARED).groupBy("bucket").applyInArrow(per_document, "doc long, spans binary")
+    shared = grouped(blocks.where(F.col("kind") == SHARED), "bucket").applyInArrow(per_document, "doc long, spans binary")
 
     def send_strings(batches):
         inflate = zstandard.ZstdDecompressor()
@@ -286,9 +292,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
                  for batch in batches for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)))
         return sent(found, lambda r: (r["a"] % np.uint64(buckets)).astype(np.int64), buckets)
 
-    strings = (texts.join(shared, F.col("id") == F.col("doc")).select("id", "text", "spans").mapInArrow(send_strings, PACKED_SQL)
-               .groupBy("kind", "bucket").applyInArrow(compared(buckets, None), PACKED_SQL))
-    repeats = blocks.where(F.col("kind") == REPEAT).unionByName(strings).groupBy("bucket").applyInArrow(per_document, "doc long, spans binary")
+    strings = grouped(texts.join(shared, F.col("id") == F.col("doc")).select("id", "text", "spans").mapInArrow(send_strings, PACKED_SQL),
+                      "kind", "bucket").applyInArrow(compared(buckets, None), PACKED_SQL)
+    repeats = grouped(blocks.where(F.col("kind") == REPEAT).unionByName(strings), "bucket").applyInArrow(per_document, "doc long, spans binary")
 
     def cut(batches):
         inflate = zstandard.ZstdDecompressor()

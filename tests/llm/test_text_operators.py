@@ -48,7 +48,9 @@ def test_exact_copies_against_grouping(docs):
                 assert tuple(got[i]) == (i, best(ids), len(ids), i == best(ids), hashlib.sha256(text.encode()).hexdigest())
 
 
-def test_repeated_bytes_against_brute_force(docs):
+@pytest.mark.parametrize("bucket_text", [repeats.BUCKET_TEXT, 5000])
+def test_repeated_bytes_against_brute_force(docs, monkeypatch, bucket_text):
+    monkeypatch.setattr(repeats, "BUCKET_TEXT", bucket_text)
     got, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in enumerate(invented_texts()):
         raw = (text or "").encode()
