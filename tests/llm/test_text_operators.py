@@ -36,18 +36,32 @@ def by_id(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
-def test_exact_copies_against_grouping(docs):
+@pytest.mark.parametrize("hot", [exact_copies.HOT, 1])
+def test_exact_copies_against_grouping(docs, monkeypatch, hot):
+    monkeypatch.setattr(exact_copies, "HOT", hot)
+    monkeypatch.setattr(exact_copies, "FLUSH", 4)
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     groups = {}
     for i, t in enumerate(invented_texts()):
         groups.setdefault((t or "").translate(lower), []).append(i)
     for keep, best in (("largest", max), ("smallest", min)):
-        got = by_id(exact_copies.exact_copies(docs, keep=keep, fan_in=2))
+        got = by_id(exact_copies.exact_copies(docs.repartition(9), keep=keep, fan_in=2))
         for text, ids in groups.items():
             for i in ids:
                 assert tuple(got[i]) == (i, best(ids), len(ids), i == best(ids), hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_exact_copies_with_null_and_repeated_identifiers(spark):
+    least, most = -(1 << 63), (1 << 63) - 1
+    rows = [(None, "a"), (5, "A"), (5, "a"), (None, "b"), (None, "B"), (None, "c"), (most, "d"), (None, "d"), (least, "e"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for keep in ("smallest", "largest"):
+        got = sorted((r.text_sha256, str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in exact_copies.exact_copies(docs, keep=keep).collect())
+        want = [("a", None, 5, 3, False), ("a", 5, 5, 3, True), ("a", 5, 5, 3, True), ("b", None, None, 2, True), ("b", None, None, 2, True),
+                ("c", None, None, 1, True), ("d", most, most, 2, True), ("d", None, most, 2, False), ("e", least, least, 2, True), ("e", None, least, 2, False)]
+        assert got == sorted((hashlib.sha256(t.encode()).hexdigest(), str(i), str(k), n, kept) for t, i, k, n, kept in want)
+
+
 @pytest.mark.parametrize("bucket_text", [repeats.BUCKET_TEXT, 5000])
 def test_repeated_bytes_against_brute_force(docs, monkeypatch, bucket_text):
     monkeypatch.setattr(repeats, "BUCKET_TEXT", bucket_text)
