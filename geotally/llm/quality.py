@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 BLOCK = 4096  # bytes compressed at once; more would let a text's own words outweigh the dictionary
 LEVEL = 3
@@ -71,8 +71,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
 
     ``labels`` has ``id_column`` and ``quality`` (1 good, 0 bad); null labels are ignored. The
     labels are taken by a hash of their identifier. Half of them give dictionary text, an
-    excerpt of ``excerpt`` characters from a hashed place in each; the other half, as whole
-    texts, calibrate the score. Without both labels every text scores 0.5.
+    excerpt of ``excerpt`` characters from a hashed place in each, until a dictionary has
+    ``dictionary_bytes``; the other half, as whole texts, calibrate the score. Without both
+    labels every text scores 0.5.
     """
     place = F.xxhash64(F.lit("quality"), F.col(id_column))
     chosen = (labels.where(F.col("quality").isin(0, 1)).select(F.col(id_column).alias("id"), "quality", place.alias("place"))
@@ -81,7 +82,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
     known = rows.join(F.broadcast(chosen), "id")  # at most most_labels rows
     room = F.greatest(F.length("text") - excerpt, F.lit(0)) + 1
     cut = F.substring("text", (F.pmod(F.shiftright("place", 8), room) + 1).cast("int"), F.lit(excerpt))
-    excerpts = known.where("place % 2 = 0").select("quality", cut.alias("cut"), "place").orderBy("place").collect()
+    earlier = Window.partitionBy("quality").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.octet_length("cut") + 1).over(earlier), F.lit(0))
+    excerpts = (known.where("place % 2 = 0").select("id", "quality", cut.alias("cut"), "place")
+                .withColumn("before", before).where(F.col("before") < dictionary_bytes).orderBy("place", "id").collect())
     good, bad = ("\n".join(r.cut for r in excerpts if r.quality == q).encode()[:dictionary_bytes] for q in (1, 0))
     model = QualityModel(good, bad, None)
     if min(len(good), len(bad)) < 8:
