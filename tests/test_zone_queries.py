@@ -10,7 +10,8 @@ from geotally.operators.geofence import join_zones
 from geotally.operators.overlaps import zone_overlaps
 from geotally.plans import zones as plans
 
-EXACT = {"next_pickup_in_zone": plans.next_pickup_in_zone, "busy_places": plans.busy_places, "unusual_arrivals": plans.unusual_arrivals}
+EXACT = {"next_pickup_in_zone": plans.next_pickup_in_zone, "busy_places": plans.busy_places, "unusual_arrivals": plans.unusual_arrivals,
+         "zone_flow_balance": plans.zone_flow_balance}
 ZONES = "zone string, label string, ring array<struct<lon: double, lat: double>>"
 
 
