@@ -71,3 +71,18 @@ def test_merge_feeds_matches_columns_by_name(spark):
     rows = merge_feeds({"yellow": yellow, "green": green, "mixed": mixed}).orderBy("line_no").collect()
     assert [(r["feed"], r["line_no"], r["taxi_type"]) for r in rows] == [
         ("yellow", 1, "yellow"), ("green", 3, "green"), ("mixed", 5, "yellow"), ("mixed", 6, "green")]
+
+
+def test_numbering_leaves_the_lines_where_they_were_read(spark, tmp_path):
+    from geotally.sources.landing import read_landing_lines
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("\n".join(LINES[:3]) + "\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent unmeasured
+    try:
+        lines = read_landing_lines(spark, str(tmp_path))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert [r["line_no"] for r in lines.orderBy("file_name", "line_no").collect()] == [1, 2, 3, 1, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
